@@ -363,3 +363,106 @@ def full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.profile_merged(publish_merged(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a shared input once so every section of a report reads stored rows."""
+    path = ss.work_path(spark, "reports", ss.new_run_id(), name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def profile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality and distribution report on raw tracks: shape, nulls, duplicates, statistics,
+    outliers, frequencies, histograms, density and correlations, as report rows."""
+    raw = _tracks(spark, data_dir)
+    tokens = tr.tracks_null_tokens(raw)
+    nf = _stage(spark, drop_null_rows(tokens), "tracks_null_free")
+    multiplicity = dup.flag_repeated_key(nf.select("row_no", "track_id", "popularity"), ["track_id"], "repeated")
+    dups = dup.duplicate_count(tokens, ["row_no"])
+    id_repeats = multiplicity.agg(F.count_if("repeated").alias("rows_with_repeated_id"))
+    top = pf.top_ten_values({
+        "artists": (nf, "artists"), "album_name": (nf, "album_name"),
+        "track_name": (nf, "track_name"), "track_genre": (nf, "track_genre"),
+    })
+    return rp.profile_sections([
+        ("shape", table_shape(raw, TRACKS), "table_name"),
+        ("columns", column_info_of(tokens, TRACKS).drop("table_name"), "column_name"),
+        ("duplicates", dups, None),
+        ("repeated_ids", id_repeats, None),
+        ("case_only_ids", tr.case_only_track_ids(raw).agg(F.count(F.lit(1)).alias("ids")), None),
+        ("numbers", pf.describe_track_numbers(nf), "column_name"),
+        ("text", pf.describe_track_text(nf), "column_name"),
+        ("outliers", pf.outlier_counts(nf), "column_name"),
+        ("top_values", top.withColumn("item", F.concat_ws("#", "source", "rank")).drop("source", "rank"), "item"),
+        ("explicit", category_share(nf, "explicit"), "explicit"),
+        ("popularity_histogram", pf.popularity_histogram(nf), "bin"),
+        ("repeat_cohorts", pf.repeat_cohort_histograms(multiplicity).withColumn(
+            "item", F.concat_ws("#", F.col("repeated").cast("string"), F.col("bin").cast("string"))
+        ).drop("repeated", "bin"), "item"),
+        ("popularity_density", pf.popularity_density(nf), "point"),
+        ("correlations", pf.track_correlations(nf).withColumn(
+            "item", F.concat_ws("#", "column_a", "column_b")).drop("column_a", "column_b"), "item"),
+    ])
+
+
+def profile_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on award nominations: shape, types, nulls, duplicates, UTC times, year
+    statistics and trend, top categories and nominees, outliers and the year histogram."""
+    raw = _nominations(spark, data_dir)
+    tokens = aw.nominations_null_tokens(raw)
+    complete = _stage(spark, drop_null_rows(tokens), "nominations_complete")
+    years = complete.select(F.col("year").alias("value"))
+    long = complete.select(F.lit("year").alias("g"), F.col("year").cast("double").alias("value"))
+    top = pf.top_ten_values({"category": (complete, "category"), "nominee": (complete, "nominee")})
+    return rp.profile_sections([
+        ("shape", table_shape(raw, NOMINATIONS), "table_name"),
+        ("columns", column_info_of(tokens, NOMINATIONS).drop("table_name"), "column_name"),
+        ("rows_with_nulls", rows_with_nulls(tokens).agg(F.count(F.lit(1)).alias("rows")), None),
+        ("duplicates", dup.duplicate_count(tokens), None),
+        ("times_utc", describe_award_times(spark, data_dir), "column_name"),
+        ("year", pf.award_year_stats(years), None),
+        ("per_year", year_counts(complete, F.col("year")), "year"),
+        ("top_values", top.withColumn("item", F.concat_ws("#", "source", "rank")).drop("source", "rank"), "item"),
+        ("year_histogram", histogram(long, 30, groups=["g"]).drop("g"), "bin"),
+    ])
+
+
+def profile_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on extracted artists: shape, types, nulls, duplicates, distinct values, date
+    statistics, type and country counts, end-year trend and top genres."""
+    flat = _stage(spark, _flat(spark, data_dir), "artists_flat")
+    extracted = ar.extracted_artists(flat)
+    clean = ar.clean_artists(flat)
+    tokens = token_counts(extracted, "genres")
+    census = type_census(spark, {"artists": flat.schema}).drop("table_name")
+    return rp.profile_sections([
+        ("shape", table_shape(flat, "artists"), "table_name"),
+        ("types", census, "data_type"),
+        ("columns", column_info_of(extracted, "artists").drop("table_name"), "column_name"),
+        ("duplicates", dup.duplicate_count(extracted), None),
+        ("distinct", extracted.agg(*[F.count_distinct(c).alias(c) for c in ("type", "country", "begin_area")]), None),
+        ("times", describe_times(clean, ["begin_date", "end_date", "timestamp"]), "column_name"),
+        ("type_counts", extracted.groupBy("type").agg(F.count(F.lit(1)).alias("rows")), "type"),
+        ("country_counts", extracted.groupBy("country").agg(F.count(F.lit(1)).alias("rows")), "country"),
+        ("end_years", year_counts(clean, F.year("end_date"), name="artists"), "year"),
+        ("top_genres", top_k(tokens, "token", "rows", 10).select("rank", "token", "rows"), "rank"),
+    ])
+
+
+# ---------------------------------------------------------------- streaming
+def stream_artist_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the artist upsert stream over the landed detail responses in data_dir (resuming
+    from its checkpoint) and return the current clean artists table."""
+    import hashlib
+
+    from cadenza.streaming.artist_details import current_artists, start_artist_stream
+
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    base = ss.work_path(spark, "streams", "artist_details", key)
+    query = start_artist_stream(
+        spark, data_dir, f"{base}/table", f"{base}/checkpoint", pattern=f"{ARTIST_DETAILS}.parquet"
+    )
+    query.awaitTermination()
+    return current_artists(spark, f"{base}/table")

@@ -29,7 +29,7 @@ def exact_quantile_rows(
     probs: Sequence[float] = QUARTILES,
     key: str = "column_name",
     value: str = "value",
-    buckets: int = 256,
+    buckets: int = 64,
 ) -> list[tuple[str, float, float]]:
     """[(name, q, value)] for every name with at least one non-null value.
 
@@ -41,7 +41,7 @@ def exact_quantile_rows(
     splits = [i / buckets for i in range(1, buckets)]
     sketch = vals.groupBy("_k").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", splits, 20 * buckets).alias("bounds"),
+        F.percentile_approx("_v", splits, 16 * buckets).alias("bounds"),
     ).collect()
     if not sketch:
         return []
@@ -98,7 +98,7 @@ def exact_quantiles(
     probs: Sequence[float] = QUARTILES,
     key: str = "column_name",
     value: str = "value",
-    buckets: int = 256,
+    buckets: int = 64,
 ) -> DataFrame:
     """Long result (key, q, value) of exact_quantile_rows."""
     rows = exact_quantile_rows(long_df, probs, key, value, buckets)

@@ -34,3 +34,13 @@ def profile_merged(published: DataFrame) -> DataFrame:
         winners.select(F.lit("winner").alias("column_name"), "value", "rows")
         .unionByName(countries.select(F.lit("country").alias("column_name"), "value", "rows"))
     )
+
+
+def _metric_rows(df: DataFrame, section: str, item: str | None, skip: Sequence[str] = ()) -> DataFrame:
+    metrics = [c for c in df.columns if c != item and c not in skip]
+    return report_rows(df, section, item, metrics)
+
+
+def profile_sections(sections: Sequence[tuple[str, DataFrame, str | None]]) -> DataFrame:
+    """Union of summary DataFrames as report rows; each entry is (section, frame, item column)."""
+    return combine([_metric_rows(df, name, item) for name, df, item in sections])
