@@ -1,10 +1,12 @@
 """Exact and approximate quantiles of many columns at once, without one task per column.
 
-`exact_quantiles` works on a long table (name, value).  It splits each column's values into
-ranges with approximate quantile bounds (a fixed-size sketch), counts rows per range, finds
-the range holding each wanted rank, and ranks values only inside those few ranges.  No task
-ever sees a whole column, and the result equals the linearly interpolated quantile at
-position q * (n - 1) of the ascending values.
+`exact_quantiles` works on a long table (name, value) and returns the linearly interpolated
+quantile at position q * (n - 1) of each column's ascending values.  Values are first reduced
+to (value, count) pairs.  A column with at most `max_distinct_per_task` distinct values is
+finished by one exact percentile aggregate over its pairs, a group whose size was checked.
+A larger column is split into ranges by approximate quantile bounds (a fixed-size sketch);
+rows are counted per range, the range holding each wanted rank is found, and values are
+ranked only inside those few ranges, so no task ever holds a whole large column.
 """
 
 from __future__ import annotations
@@ -24,20 +26,46 @@ def _values(long_df: DataFrame, key: str, value: str) -> DataFrame:
     return v.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
+MAX_DISTINCT_PER_TASK = 2_000_000
+
+
 def exact_quantile_rows(
     long_df: DataFrame,
     probs: Sequence[float] = QUARTILES,
     key: str = "column_name",
     value: str = "value",
     buckets: int = 64,
+    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK,
 ) -> list[tuple[str, float, float]]:
     """[(name, q, value)] for every name with at least one non-null value.
 
-    `key` should have few distinct values (one per profiled column); each of them costs a
-    sketch of `buckets` bounds on the driver.
+    `key` should have few distinct values (one per profiled column).
     """
-    spark = long_df.sparkSession
     vals = _values(long_df, key, value)
+    vc = vals.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = vc.groupBy("_k").agg(F.count(F.lit(1)).alias("nd")).collect()
+        small = [r["_k"] for r in sizes if r["nd"] <= max_distinct_per_task]
+        large = [r["_k"] for r in sizes if r["nd"] > max_distinct_per_task]
+        out = []
+        if small:
+            exact = vc.filter(F.col("_k").isin(small)).groupBy("_k").agg(
+                F.percentile("_v", list(probs), F.col("_c")).alias("_q")
+            ).collect()
+            out += [(r["_k"], float(q), v) for r in exact for q, v in zip(probs, r["_q"])]
+        if large:
+            out += _bucketed_quantile_rows(vals.filter(F.col("_k").isin(large)), probs, buckets)
+    finally:
+        vc.unpersist()
+    return sorted(out)
+
+
+def _bucketed_quantile_rows(
+    vals: DataFrame, probs: Sequence[float], buckets: int
+) -> list[tuple[str, float, float]]:
+    """Exact quantiles of large columns, ranking values only inside the ranges that hold the
+    wanted ranks."""
+    spark = vals.sparkSession
     splits = [i / buckets for i in range(1, buckets)]
     sketch = vals.groupBy("_k").agg(
         F.count(F.lit(1)).alias("n"),
@@ -99,9 +127,10 @@ def exact_quantiles(
     key: str = "column_name",
     value: str = "value",
     buckets: int = 64,
+    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK,
 ) -> DataFrame:
     """Long result (key, q, value) of exact_quantile_rows."""
-    rows = exact_quantile_rows(long_df, probs, key, value, buckets)
+    rows = exact_quantile_rows(long_df, probs, key, value, buckets, max_distinct_per_task)
     return long_df.sparkSession.createDataFrame(rows, f"{key} string, q double, value double")
 
 
