@@ -61,10 +61,12 @@ def extracted_artists(flat: DataFrame) -> DataFrame:
 
 
 def clean_artists(flat: DataFrame) -> DataFrame:
-    """Require id and name, keep one row per id, lower-case text, parse the partial dates,
-    and finally turn any remaining 'n/a' text into ''."""
+    """Require id and name, keep one row per id (a two-phase aggregate), lower-case text,
+    parse the partial dates, and finally turn any remaining 'n/a' text into ''."""
     rows = extracted_artists(flat).na.drop(subset=["artist_id", "name"])
-    rows = rows.dropDuplicates(["artist_id"])  # rows of one id carry the same document
+    # rows of one id normally carry the same document; otherwise the smallest row wins
+    others = [c for c in rows.columns if c != "artist_id"]
+    rows = rows.groupBy("artist_id").agg(F.min(F.struct(*others)).alias("_r")).select("artist_id", "_r.*")
     rows = lowercase_text(rows)
     rows = rows.withColumns({
         "begin_date": parse_partial_date(F.col("begin_date")),

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.dates import parse_partial_date
@@ -101,7 +103,10 @@ def start_artist_stream(
 
 def current_artists(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean artists table as of the last completed batch: one row per artist id."""
-    versions = spark.read.parquet(table_dir)
+    try:
+        versions = spark.read.parquet(table_dir)
+    except AnalysisException:  # no batch has completed yet
+        return spark.createDataFrame([], clean_artists_schema())
     newest = versions.groupBy("artist_key").agg(
         F.max_by(F.struct(*ARTIST_COLUMNS, "present"), F.col("arrival")).alias("v"), F.max("arrival").alias("arrival")
     )
@@ -109,3 +114,9 @@ def current_artists(spark: SparkSession, table_dir: str) -> DataFrame:
     # ids that differ only in letter case clean to the same artist_id: the latest one wins
     one = rows.groupBy("artist_id").agg(F.max_by(F.struct(*ARTIST_COLUMNS), F.col("arrival")).alias("v"))
     return one.select("v.*")
+
+
+def clean_artists_schema() -> T.StructType:
+    text = [T.StructField(c, T.StringType()) for c in ARTIST_COLUMNS]
+    types = {"begin_date": T.DateType(), "end_date": T.DateType(), "timestamp": T.TimestampNTZType()}
+    return T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in text])
