@@ -24,8 +24,11 @@ def parse_timestamp(col: Column) -> Column:
 
 
 def parse_utc_timestamp(col: Column) -> Column:
-    """Instant from ISO text with a UTC offset; text that does not parse fails the job."""
-    return col.cast("timestamp")
+    """Instant from ISO text with a UTC offset; text that does not parse fails the job,
+    whatever the session's ANSI setting."""
+    parsed = col.try_cast("timestamp")
+    bad = col.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("unparseable timestamp: "), col))).otherwise(parsed)
 
 
 def micros_since_epoch(col: Column, kind: str) -> Column:

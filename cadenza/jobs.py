@@ -19,7 +19,7 @@ from cadenza.operators.aggregate import token_counts, top_k, year_counts
 from cadenza.operators.distributions import category_share, histogram
 from cadenza.operators.profile import column_info as column_info_of
 from cadenza.operators.profile import describe_times, table_shape, type_census
-from cadenza.operators.rows import drop_null_rows, rows_with_nulls
+from cadenza.operators.rows import drop_null_rows, head_rows, rows_with_nulls
 from cadenza.plans import artists as ar
 from cadenza.plans import awards as aw
 from cadenza.plans import merge as mg
@@ -386,7 +386,9 @@ def profile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
         "artists": (nf, "artists"), "album_name": (nf, "album_name"),
         "track_name": (nf, "track_name"), "track_genre": (nf, "track_genre"),
     })
+    head = head_rows(raw, "row_no").select("row_no", F.to_json(F.struct(*raw.columns)).alias("row"))
     return rp.profile_sections([
+        ("head", head, "row_no"),
         ("shape", table_shape(raw, TRACKS), "table_name"),
         ("columns", column_info_of(tokens, TRACKS).drop("table_name"), "column_name"),
         ("duplicates", dups, None),

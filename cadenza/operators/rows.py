@@ -27,3 +27,8 @@ def rows_with_nulls(df: DataFrame, subset: Iterable[str] | None = None) -> DataF
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose column equals the value exactly (case-sensitive for text)."""
     return df.filter(F.col(column) == F.lit(value))
+
+
+def head_rows(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
+    """The first n rows in input order (a top-n: each task keeps n rows before the merge)."""
+    return df.orderBy(order_col).limit(n)

@@ -139,3 +139,16 @@ def test_duplicated_rows_treat_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None, "a"), (2, None, "a"), (3, "x", "a")], "id int, b string, c string")
     got = sorted((r.id, r.copies) for r in dup.duplicated_rows(df, ignore=["id"]).collect())
     assert got == [(1, 2), (2, 2)]
+
+
+def test_unparseable_utc_timestamp_fails(spark):
+    df = spark.createDataFrame([("2020-05-19T05:10:28-07:00",), ("not a time",)], "s string")
+    with pytest.raises(Exception):
+        df.select(parse_utc_timestamp(F.col("s"))).collect()
+
+
+def test_head_rows_in_order(spark):
+    from cadenza.operators.rows import head_rows
+
+    df = spark.createDataFrame([(i, str(i)) for i in (5, 3, 9, 1, 7, 2)], "o int, v string").repartition(3)
+    assert [r.o for r in head_rows(df, "o", 3).collect()] == [1, 2, 3]
