@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,6 +155,7 @@ def density_curve(
 
 def category_share(df: DataFrame, column: str, digits: int = 1, name: str = "rows") -> DataFrame:
     """Rows per value and its percentage of all rows, rounded half to even."""
+    total = df.count()
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
-    total = F.sum(name).over(Window.partitionBy())  # over the few aggregated rows only
-    return counts.withColumn("pct", F.bround(F.lit(100.0) * F.col(name) / total, digits))
+    pct = F.bround(F.lit(100.0) * F.col(name) / F.lit(total), digits) if total else F.lit(None).cast("double")
+    return counts.withColumn("pct", pct)

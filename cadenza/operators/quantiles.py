@@ -54,71 +54,102 @@ def exact_quantile_rows(
             ).collect()
             out += [(r["_k"], float(q), v) for r in exact for q, v in zip(probs, r["_q"])]
         if large:
-            out += _bucketed_quantile_rows(vals.filter(F.col("_k").isin(large)), probs, buckets)
+            out += _bucketed_quantile_rows(vals.filter(F.col("_k").isin(large)), probs, buckets, max_distinct_per_task)
     finally:
         vc.unpersist()
     return sorted(out)
 
 
 def _bucketed_quantile_rows(
-    vals: DataFrame, probs: Sequence[float], buckets: int
+    vals: DataFrame, probs: Sequence[float], buckets: int, max_distinct: int = MAX_DISTINCT_PER_TASK
 ) -> list[tuple[str, float, float]]:
     """Exact quantiles of large columns, ranking values only inside the ranges that hold the
     wanted ranks."""
+    totals = {r["_k"]: r["n"] for r in vals.groupBy("_k").agg(F.count(F.lit(1)).alias("n")).collect()}
+    wanted, ranks = {}, {}
+    for k, total in totals.items():
+        for q in probs:
+            pos = q * (total - 1)
+            lo = math.floor(pos)
+            hi = min(lo + 1, total - 1)
+            wanted[(k, q)] = (lo, hi, pos - lo)
+            ranks.setdefault(k, set()).update({lo, hi})
+    at = _values_at_ranks(vals, ranks, buckets, max_distinct)
+    out = []
+    for (k, q), (lo, hi, frac) in sorted(wanted.items()):
+        v_lo, v_hi = at[(k, lo)], at[(k, hi)]
+        out.append((k, float(q), v_lo + (v_hi - v_lo) * frac if frac else v_lo))
+    return out
+
+
+def _values_at_ranks(
+    vals: DataFrame, ranks: dict[str, set[int]], buckets: int, max_distinct: int, depth: int = 0
+) -> dict[tuple[str, int], float]:
+    """{(key, rank): value} for 0-based ranks in each key's ascending values.
+
+    Values are split into `buckets` ranges by a sketch; a range holding a wanted rank is
+    ranked directly when it has at most max_distinct distinct values, and split again
+    otherwise (a few levels suffice, each dividing the range by `buckets`).
+    """
     spark = vals.sparkSession
     splits = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy("_k").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", splits, 16 * buckets).alias("bounds"),
-    ).collect()
-    if not sketch:
-        return []
-    bounds = spark.createDataFrame(
-        [(r["_k"], sorted(set(r["bounds"]))) for r in sketch], "_k string, _bounds array<double>"
-    )
+    sketch = vals.groupBy("_k").agg(F.percentile_approx("_v", splits, 16 * buckets).alias("bounds")).collect()
+    bounds_of = {r["_k"]: sorted(set(r["bounds"])) for r in sketch}
+    bounds = spark.createDataFrame(list(bounds_of.items()), "_k string, _bounds array<double>")
     bucketed = vals.join(F.broadcast(bounds), "_k").select(
         "_k", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_b"), "_v"
     )
     vc = bucketed.groupBy("_k", "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
     vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
+    found: dict[tuple[str, int], float] = {}
     try:
-        sizes = vc.groupBy("_k", "_b").agg(F.sum("_c").alias("_nb")).collect()
-        per_key: dict[str, list[tuple[int, int]]] = {}
+        sizes = vc.groupBy("_k", "_b").agg(F.sum("_c").alias("_nb"), F.count(F.lit(1)).alias("_nd")).collect()
+        per_key: dict[str, list[tuple[int, int, int]]] = {}
         for r in sizes:
-            per_key.setdefault(r["_k"], []).append((r["_b"], r["_nb"]))
-        targets = []  # (key, bucket, local rank, global rank)
-        wanted = {}
+            per_key.setdefault(r["_k"], []).append((r["_b"], r["_nb"], r["_nd"]))
+        direct, deeper = [], {}
         for k, parts in per_key.items():
             parts.sort()
-            starts, total = [], 0
-            for b, nb in parts:
-                starts.append((b, total, nb))
-                total += nb
-            for q in probs:
-                pos = q * (total - 1)
-                lo = math.floor(pos)
-                hi = min(lo + 1, total - 1)
-                wanted[(k, q)] = (lo, hi, pos - lo)
-                for rank in {lo, hi}:
-                    for b, start, nb in starts:
-                        if start <= rank < start + nb:
-                            targets.append((k, b, rank - start, rank))
-                            break
-        tdf = spark.createDataFrame(sorted(set(targets)), "_k string, _b int, _r long, _g long")
-        cand = vc.join(F.broadcast(tdf.select("_k", "_b").distinct()), ["_k", "_b"], "left_semi")
-        w = Window.partitionBy("_k", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        cand = cand.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-        picked = cand.join(F.broadcast(tdf), ["_k", "_b"]).filter(
-            (F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi"))
-        ).select("_k", "_g", "_v").collect()
+            start = 0
+            for b, nb, nd in parts:
+                for rank in ranks.get(k, ()):
+                    if start <= rank < start + nb:
+                        if nd <= max_distinct or depth >= 3:
+                            direct.append((k, b, rank - start, rank))
+                        else:
+                            deeper.setdefault((k, b, start), set()).add(rank)
+                start += nb
+        if direct:
+            tdf = spark.createDataFrame(sorted(set(direct)), "_k string, _b int, _r long, _g long")
+            cand = vc.join(F.broadcast(tdf.select("_k", "_b").distinct()), ["_k", "_b"], "left_semi")
+            w = Window.partitionBy("_k", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+            cand = cand.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+            picked = cand.join(F.broadcast(tdf), ["_k", "_b"]).filter(
+                (F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi"))
+            ).select("_k", "_g", "_v").collect()
+            found.update({(r["_k"], r["_g"]): r["_v"] for r in picked})
     finally:
         vc.unpersist()
-    at = {(r["_k"], r["_g"]): r["_v"] for r in picked}
-    out = []
-    for (k, q), (lo, hi, frac) in sorted(wanted.items()):
-        v_lo, v_hi = at[(k, lo)], at[(k, hi)]
-        out.append((k, float(q), v_lo + (v_hi - v_lo) * frac if frac else v_lo))
-    return out
+    if deeper:
+        # every range still too large is split again, all of them in one pass per level
+        sub_key = None
+        sub_ranks: dict[str, set[int]] = {}
+        for (k, b, start), wanted in deeper.items():
+            edges = bounds_of[k]
+            cond = F.col("_k") == F.lit(k)
+            if b > 0:
+                cond = cond & (F.col("_v") > F.lit(edges[b - 1]))
+            if b < len(edges):
+                cond = cond & (F.col("_v") <= F.lit(edges[b]))
+            name = f"{k}\x1f{b}"
+            sub_key = F.when(cond, F.lit(name)) if sub_key is None else sub_key.when(cond, F.lit(name))
+            sub_ranks[name] = {r - start for r in wanted}
+        sub = vals.select(sub_key.alias("_k"), "_v").filter(F.col("_k").isNotNull())
+        inner = _values_at_ranks(sub, sub_ranks, buckets, max_distinct, depth + 1)
+        for (k, b, start), wanted in deeper.items():
+            name = f"{k}\x1f{b}"
+            found.update({(k, r): inner[(name, r - start)] for r in wanted})
+    return found
 
 
 def exact_quantiles(

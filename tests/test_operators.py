@@ -87,7 +87,7 @@ def test_bucketed_quantiles_equal_the_bounded_path(spark):
     df = spark.createDataFrame([(float(i % 37) * 1.5 + (i % 7),) for i in range(2000)], "x double")
     long = to_long(df, ["x"])
     a = sorted(tuple(r) for r in exact_quantiles(long, (0.1, 0.25, 0.5, 0.9)).collect())
-    b = sorted(tuple(r) for r in exact_quantiles(long, (0.1, 0.25, 0.5, 0.9), buckets=8, max_distinct_per_task=0).collect())
+    b = sorted(tuple(r) for r in exact_quantiles(long, (0.1, 0.25, 0.5, 0.9), buckets=8, max_distinct_per_task=5).collect())
     assert a == b
 
 
