@@ -327,7 +327,8 @@ def join_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mg.merge_row_counts(spark, *_clean_inputs(spark, data_dir))
+    staged = mg.stage_inputs(spark, *_clean_inputs(spark, data_dir), ss.work_path(spark, "merge", ss.new_run_id()))
+    return mg.merge_row_counts(spark, *staged)
 
 
 def merge_prune_report(spark: SparkSession, data_dir: str) -> DataFrame:
