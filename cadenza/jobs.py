@@ -326,6 +326,10 @@ def join_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return mg.join_key_fanout(*_clean_inputs(spark, data_dir))
 
 
+def artist_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mg.artist_match_rates(*_clean_inputs(spark, data_dir))
+
+
 def merge_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = mg.stage_inputs(spark, *_clean_inputs(spark, data_dir), ss.work_path(spark, "merge", ss.new_run_id()))
     return mg.merge_row_counts(spark, *staged)
