@@ -33,3 +33,16 @@ def test_full_etl_rerun_replaces_outputs(spark, data_root):
     url, props = ss.jdbc_settings(spark)
     assert first == second
     assert read_whole_table(spark, url, "mergedTracks", props).count() == len(first)
+
+
+def test_full_etl_fails_without_an_input(spark, data_root, tmp_path):
+    import shutil
+
+    import pytest
+
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    for name in ("tracks", "nominations", "search_pages"):
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", partial / f"{name}.parquet")
+    with pytest.raises(Exception):
+        jobs.full_etl(spark, str(partial))
