@@ -30,7 +30,7 @@ from cadenza.plans import tracks as tr
 from cadenza.sources import responses as rs
 from cadenza.sources.csv import read_csv, write_csv
 from cadenza.sources.tables import (
-    ARTIST_DETAILS, NOMINATIONS, RAW_TABLES, SCHEMAS, SEARCH_PAGES, TRACKS, TRACKS_SCHEMA, read_table,
+    ARTIST_DETAILS, NOMINATIONS, RAW_TABLES, SEARCH_PAGES, TRACKS, TRACKS_SCHEMA, read_table,
 )
 from cadenza.functions.nulls import nulls_from_tokens
 
@@ -378,6 +378,17 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _file_order_head(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first n rows in stored order (file, then row within the file) as JSON text."""
+    cols = df.columns
+    ordered = df.select(
+        F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_at"),
+        F.to_json(F.struct(*cols)).alias("row"),
+    )
+    first = head_rows(ordered, "_at", n)
+    return first.select(F.concat_ws("#", "_at.file_path", "_at.row_index").alias("position"), "row")
+
+
 def profile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and distribution report on raw tracks: shape, nulls, duplicates, statistics,
     outliers, frequencies, histograms, density and correlations, as report rows."""
@@ -424,6 +435,7 @@ def profile_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     long = complete.select(F.lit("year").alias("g"), F.col("year").cast("double").alias("value"))
     top = pf.top_ten_values({"category": (complete, "category"), "nominee": (complete, "nominee")})
     return rp.profile_sections([
+        ("head", _file_order_head(raw), "position"),
         ("shape", table_shape(raw, NOMINATIONS), "table_name"),
         ("columns", column_info_of(tokens, NOMINATIONS).drop("table_name"), "column_name"),
         ("rows_with_nulls", rows_with_nulls(tokens).agg(F.count(F.lit(1)).alias("rows")), None),
@@ -445,6 +457,7 @@ def profile_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = token_counts(extracted, "genres")
     census = type_census(spark, {"artists": flat.schema}).drop("table_name")
     return rp.profile_sections([
+        ("head", _file_order_head(flat), "position"),
         ("shape", table_shape(flat, "artists"), "table_name"),
         ("types", census, "data_type"),
         ("columns", column_info_of(extracted, "artists").drop("table_name"), "column_name"),
