@@ -45,3 +45,14 @@ def from_micros(col: Column, kind: str) -> Column:
     if kind == "timestamp_ntz":
         return F.timestamp_add("MICROSECOND", col, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.timestamp_micros(col)
+
+
+def parse_strict_datetime(col: Column, fmt: str | None = None, kind: str = "timestamp_ntz") -> Column:
+    """Date or local date-time in an explicit format (or ISO when fmt is None); text that
+    does not parse fails the job.  kind is 'date' or 'timestamp_ntz'."""
+    if kind == "date":
+        parsed = F.try_to_timestamp(col, F.lit(fmt)).cast("date") if fmt else col.try_cast("date")
+    else:
+        parsed = F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz") if fmt else col.try_cast("timestamp_ntz")
+    bad = col.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("unparseable date or time: "), col))).otherwise(parsed)

@@ -152,3 +152,14 @@ def test_head_rows_in_order(spark):
 
     df = spark.createDataFrame([(i, str(i)) for i in (5, 3, 9, 1, 7, 2)], "o int, v string").repartition(3)
     assert [r.o for r in head_rows(df, "o", 3).collect()] == [1, 2, 3]
+
+
+def test_strict_datetime_parses_or_fails(spark):
+    from cadenza.functions.dates import parse_strict_datetime
+
+    ok = spark.createDataFrame([("2025-01-06",), (None,)], "s string")
+    got = [r.d for r in ok.select(parse_strict_datetime(F.col("s"), "yyyy-MM-dd", kind="date").alias("d")).collect()]
+    assert got == [dt.date(2025, 1, 6), None]
+    bad = spark.createDataFrame([("2025-13-06",)], "s string")
+    with pytest.raises(Exception):
+        bad.select(parse_strict_datetime(F.col("s"), "yyyy-MM-dd", kind="date")).collect()
