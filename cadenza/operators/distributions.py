@@ -154,8 +154,19 @@ def density_curve(
 
 
 def category_share(df: DataFrame, column: str, digits: int = 1, name: str = "rows") -> DataFrame:
-    """Rows per value and its percentage of all rows, rounded half to even."""
+    """Rows per value and its percentage of all rows, rounded half to even.
+
+    The rounding is done on integers (quotient and remainder of 100 * 10^digits * rows by
+    the total), so an exact half is recognised as such rather than as its binary neighbour.
+    """
     total = df.count()
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
-    pct = F.bround(F.lit(100.0) * F.col(name) / F.lit(total), digits) if total else F.lit(None).cast("double")
-    return counts.withColumn("pct", pct)
+    if not total:
+        return counts.withColumn("pct", F.lit(None).cast("double"))
+    scale = 10 ** digits
+    num = F.col(name).cast("long") * F.lit(100 * scale)
+    q = F.expr(f"(`{name}` * {100 * scale}) div {total}")
+    twice_rem = (num - q * F.lit(total)) * 2
+    up = (twice_rem > F.lit(total)) | ((twice_rem == F.lit(total)) & (q % 2 == 1))
+    rounded = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    return counts.withColumn("pct", rounded.cast("double") / F.lit(float(scale)))

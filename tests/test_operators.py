@@ -163,3 +163,12 @@ def test_strict_datetime_parses_or_fails(spark):
     bad = spark.createDataFrame([("2025-13-06",)], "s string")
     with pytest.raises(Exception):
         bad.select(parse_strict_datetime(F.col("s"), "yyyy-MM-dd", kind="date")).collect()
+
+
+def test_share_rounds_exact_halves_to_even(spark):
+    from cadenza.operators.distributions import category_share
+
+    # 43 of 2000 rows is exactly 2.15 %, a half that binary floating point stores below 2.15
+    df = spark.createDataFrame([(i < 43,) for i in range(2000)], "flag boolean")
+    got = {r.flag: r.pct for r in category_share(df, "flag").collect()}
+    assert got == {True: 2.2, False: 97.8}
