@@ -308,10 +308,9 @@ def top_ten_values(spark: SparkSession, data_dir: str) -> DataFrame:
     n = aw.complete_nominations(_nominations(spark, data_dir))
     a = ar.extracted_artists(_flat(spark, data_dir))
     sources = {
-        "tracks.artists": (t, "artists"), "tracks.album_name": (t, "album_name"),
-        "tracks.track_name": (t, "track_name"), "tracks.track_genre": (t, "track_genre"),
-        "nominations.category": (n, "category"), "nominations.nominee": (n, "nominee"),
-        "nominations.artist": (n, "artist"), "artists.country": (a, "country"),
+        "tracks": (t, ["artists", "album_name", "track_name", "track_genre"]),
+        "nominations": (n, ["category", "nominee", "artist"]),
+        "artists": (a, ["country"]),
     }
     return pf.top_ten_values(sources)
 
@@ -398,10 +397,7 @@ def profile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     multiplicity = dup.flag_repeated_key(nf.select("row_no", "track_id", "popularity"), ["track_id"], "repeated")
     dups = dup.duplicate_count(tokens, ["row_no"])
     id_repeats = multiplicity.agg(F.count_if("repeated").alias("rows_with_repeated_id"))
-    top = pf.top_ten_values({
-        "artists": (nf, "artists"), "album_name": (nf, "album_name"),
-        "track_name": (nf, "track_name"), "track_genre": (nf, "track_genre"),
-    })
+    top = pf.top_ten_values({"tracks": (nf, ["artists", "album_name", "track_name", "track_genre"])})
     head = head_rows(raw, "row_no").select("row_no", F.to_json(F.struct(*raw.columns)).alias("row"))
     return rp.profile_sections([
         ("head", head, "row_no"),
@@ -433,7 +429,7 @@ def profile_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = _stage(spark, drop_null_rows(tokens), "nominations_complete")
     years = complete.select(F.col("year").alias("value"))
     long = complete.select(F.lit("year").alias("g"), F.col("year").cast("double").alias("value"))
-    top = pf.top_ten_values({"category": (complete, "category"), "nominee": (complete, "nominee")})
+    top = pf.top_ten_values({"nominations": (complete, ["category", "nominee"])})
     return rp.profile_sections([
         ("head", _file_order_head(raw), "position"),
         ("shape", table_shape(raw, NOMINATIONS), "table_name"),

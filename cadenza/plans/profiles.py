@@ -79,13 +79,16 @@ def approx_distinct_text(null_free: DataFrame, rsd: float = 0.01) -> DataFrame:
     return long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("long").alias("approx_unique"))
 
 
-def top_ten_values(sources: dict[str, tuple[DataFrame, str]], k: int = TOP_K) -> DataFrame:
-    """The k most frequent non-null values of each (DataFrame, column) source, ranked by
-    count then by the smaller value."""
+def top_ten_values(sources: dict[str, tuple[DataFrame, list[str]]], k: int = TOP_K) -> DataFrame:
+    """The k most frequent non-null values of each charted column, ranked by count then by
+    the smaller value.  `sources` maps a table label to (DataFrame, columns); each table is
+    unpivoted and scanned once, and the source is named 'label.column'."""
     parts = None
-    for name, (df, col) in sources.items():
-        p = df.select(F.lit(name).alias("source"), F.col(col).cast("string").alias("value"))
-        parts = p if parts is None else parts.unionByName(p)
+    for label, (df, cols) in sources.items():
+        long = to_long(df, cols, cast="string").select(
+            F.concat(F.lit(f"{label}."), F.col("column_name")).alias("source"), "value"
+        )
+        parts = long if parts is None else parts.unionByName(long)
     counts = parts.filter(F.col("value").isNotNull()).groupBy("source", "value").agg(F.count(F.lit(1)).alias("rows"))
     ranked = top_k(counts, "value", "rows", k, group_cols=["source"])
     return ranked.select("source", "rank", "value", "rows")
