@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 JDBC_URL_CONF = "spark.cadenza.jdbc.url"
@@ -18,15 +20,25 @@ DEFAULT_JDBC_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; intermediate tables go below it."""
-    root = spark.conf.get(WORK_DIR_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints; intermediate tables go below it.
+
+    A session that runs on this machine alone gets a temporary folder if it names none.
+    """
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{WORK_DIR_CONF} is not set; point it at a folder every executor can reach")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(f"{WORK_DIR_CONF} is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="cadenza-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared folder."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the work root, e.g. work_path(spark, 'merge', run_id)."""
     return "/".join([work_root(spark), "cadenza", *parts])
