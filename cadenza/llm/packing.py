@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +26,20 @@ def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, window:
     """(doc_id, start, length, ids_crc32, doc_tokens): each document's ids, cut at multiples of the window."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text())
 
-    def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(definition.value)
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")])
+
+    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = Encoder(definition.value), np.array([end_id], "<u4")
         for part in parts:
             rows = []
-            for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"])):
-                ids = np.append(ids, np.array(end_id, "<u4"))
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
+                ids = np.concatenate([ids, end])
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5, schema=schema)
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     )
 

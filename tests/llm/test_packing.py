@@ -2,13 +2,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from cadenza.llm import packing
 from cadenza.llm.tokens import Encoder, tokenizer_file
 
-ODD = [None, "", " ", "\n\n", "Hello, World's  it's\ttabs\x0b", "naïve Σας ΣΑΣ İx y", "a\x1cb ́x é", "<|endoftext|>x <|startoftext|>", "日本語 テキスト", "1234 56"]
+ODD = [None, "", " ", "\n\n", "Hello, World's  it's\ttabs\x0b", "naïve Σας ΣΑΣ İx y", "a\x1cb ́x é", "<|endoftext|>x <|startoftext|>", "日本語 テキスト", "1234 56", "É. é, A|B. <|ENDOFTEXT|>. x’s. it's. 's. ²! (a). .,; a.,\u0301 ٣.", "Über ÜBER u\u0308ber Ελληνικός ΣΊΣΥΦΟΣ ǅ ﬁ ß ẞ ÿ ­x İstanbul 漢字 한국어 ª ʰ"]
 
 
 @pytest.fixture(scope="module")
@@ -18,10 +19,10 @@ def vocabulary():
 
 def test_ids_equal_those_of_whole_texts(vocabulary, monkeypatch):
     plain = Tokenizer.from_file(vocabulary)
-    monkeypatch.setattr("cadenza.llm.tokens.CHARS_AT_ONCE", 20)
+    monkeypatch.setattr("cadenza.llm.tokens.BYTES_AT_ONCE", 20)
     monkeypatch.setattr("cadenza.llm.tokens.REMEMBERED", 5)
     encoder = Encoder(plain.to_str())
-    for text, ids in zip(ODD * 2, encoder.encode(ODD * 2), strict=True):
+    for text, ids in zip(ODD * 2, encoder.encode(pa.array(ODD * 2)), strict=True):
         assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
