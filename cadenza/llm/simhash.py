@@ -193,6 +193,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` without near-duplicates: of each group only the least id stays.
+
+    Rows that share an id stay or go together.  A row with a null id stays if no document with an
+    id is in its group.
+    """
+    first = near_duplicates(docs, id_col, text_col).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(first, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
