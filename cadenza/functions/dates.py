@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARTIAL_DATE_SHAPE = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?$"
+PARTIAL_DATE_SHAPE = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?\z"
+UTC_TIMESTAMP_SHAPE = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?([Zz]|[+-][0-9]{2}:?[0-9]{2})\z"
+)
 
 
 def parse_partial_date(col: Column) -> Column:
@@ -24,9 +27,9 @@ def parse_timestamp(col: Column) -> Column:
 
 
 def parse_utc_timestamp(col: Column) -> Column:
-    """Instant from ISO text with a UTC offset; text that does not parse fails the job,
+    """Instant from ISO text with a date, a time and a UTC offset; other text fails the job,
     whatever the session's ANSI setting."""
-    parsed = col.try_cast("timestamp")
+    parsed = F.when(col.rlike(UTC_TIMESTAMP_SHAPE), col.try_cast("timestamp"))
     bad = col.isNotNull() & parsed.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit("unparseable timestamp: "), col))).otherwise(parsed)
 

@@ -8,8 +8,10 @@ from pyspark.sql import types as T
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (an array, scalar or broken text is not)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the text parses as one JSON object (an array, scalar, broken text or an object
+    with more text behind it is not)."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
 
 
 def names_of(array: Column, field: str) -> Column:

@@ -19,7 +19,7 @@ from cadenza.operators.aggregate import token_counts, top_k, year_counts
 from cadenza.operators.distributions import category_share, histogram
 from cadenza.operators.profile import column_info as column_info_of
 from cadenza.operators.profile import describe_times, table_shape, type_census
-from cadenza.operators.rows import drop_null_rows, head_rows, rows_with_nulls
+from cadenza.operators.rows import drop_null_rows, filter_equals, head_rows, rows_with_nulls
 from cadenza.plans import artists as ar
 from cadenza.plans import awards as aw
 from cadenza.plans import merge as mg
@@ -30,7 +30,7 @@ from cadenza.plans import tracks as tr
 from cadenza.sources import responses as rs
 from cadenza.sources.csv import read_csv, write_csv
 from cadenza.sources.tables import (
-    ARTIST_DETAILS, NOMINATIONS, RAW_TABLES, SEARCH_PAGES, TRACKS, TRACKS_SCHEMA, read_table,
+    ARTIST_DETAILS, NOMINATIONS, RAW_TABLES, SEARCH_PAGES, TRACKS, TRACKS_SCHEMA, read_table, stored_table, table_path,
 )
 from cadenza.functions.nulls import nulls_from_tokens
 
@@ -282,16 +282,27 @@ def _raw_tokens(spark, d):
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = [table_shape(read_table(spark, data_dir, n), n) for n in RAW_TABLES]
+    parts = [table_shape(stored_table(spark, data_dir, n), n) for n in RAW_TABLES]
     return rp.combine(parts)
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.combine([column_info_of(df, n) for n, df in _raw_tokens(spark, data_dir).items()])
+    stored = {n: nulls_from_tokens(stored_table(spark, data_dir, n)) for n in RAW_TABLES}
+    return rp.combine([column_info_of(df, n) for n, df in stored.items()])
+
+
+def lookup_track_rows(spark: SparkSession, data_dir: str, column: str = "artists", value: object = "Orvelle Kade") -> DataFrame:
+    """The null-free track rows whose column equals the value exactly, to check a suspicious id or artist by hand."""
+    return filter_equals(_null_free_tracks(spark, data_dir), column, value)
+
+
+def credited_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per nomination, worker and role from the credits text."""
+    return aw.credited_workers(read_table(spark, data_dir, NOMINATIONS))
 
 
 def column_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    schemas = {n: read_table(spark, data_dir, n).schema for n in RAW_TABLES}
+    schemas = {n: stored_table(spark, data_dir, n).schema for n in RAW_TABLES}
     return type_census(spark, schemas)
 
 
@@ -366,7 +377,8 @@ def full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.profile_merged(publish_merged(spark, data_dir))
+    """Winner counts and countries of the merged rows as they would be published; publishes nothing."""
+    return rp.profile_merged(pb.published_rows(merge_sources(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- reports
@@ -477,8 +489,10 @@ def stream_artist_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     base = ss.work_path(spark, "streams", "artist_details", key)
-    query = start_artist_stream(
-        spark, data_dir, f"{base}/table", f"{base}/checkpoint", pattern=f"{ARTIST_DETAILS}.parquet"
-    )
+    table = table_path(data_dir, ARTIST_DETAILS)
+    single = [f.rstrip("/").rsplit("/", 1)[-1] for f in spark.read.parquet(table).inputFiles()] == [table.rsplit("/", 1)[-1]]
+    # a stream reads folders only: for a table that is one file, the one around it
+    source, pattern = (data_dir, f"{ARTIST_DETAILS}.parquet") if single else (table, "*")
+    query = start_artist_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
     query.awaitTermination()
     return current_artists(spark, f"{base}/table")

@@ -2,11 +2,9 @@
 
 `exact_quantiles` works on a long table (name, value) and returns the linearly interpolated
 quantile at position q * (n - 1) of each column's ascending values.  Values are first reduced
-to (value, count) pairs.  A column with at most `max_distinct_per_task` distinct values is
-finished by one exact percentile aggregate over its pairs, a group whose size was checked.
-A larger column is split into ranges by approximate quantile bounds (a fixed-size sketch);
-rows are counted per range, the range holding each wanted rank is found, and values are
-ranked only inside those few ranges, so no task ever holds a whole large column.
+to (value, count) pairs, which are dealt to partitions by ranges of column and value.  Counts per
+partition tell where each wanted rank lies, and only there are values ranked.  So a task holds
+one range at most, however large a column is.
 """
 
 from __future__ import annotations
@@ -14,10 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import checkpointed
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -26,130 +25,42 @@ def _values(long_df: DataFrame, key: str, value: str) -> DataFrame:
     return v.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
-MAX_DISTINCT_PER_TASK = 2_000_000
-
-
 def exact_quantile_rows(
     long_df: DataFrame,
     probs: Sequence[float] = QUARTILES,
     key: str = "column_name",
     value: str = "value",
-    buckets: int = 64,
-    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK,
+    ranges: int | None = None,
 ) -> list[tuple[str, float, float]]:
     """[(name, q, value)] for every name with at least one non-null value.
 
-    `key` should have few distinct values (one per profiled column).
+    `key` should have few distinct values (one per profiled column).  `ranges` is the number of
+    partitions that values are dealt to; the session's shuffle partitions if not given.
     """
-    vals = _values(long_df, key, value)
-    vc = vals.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sizes = vc.groupBy("_k").agg(F.count(F.lit(1)).alias("nd")).collect()
-        small = [r["_k"] for r in sizes if r["nd"] <= max_distinct_per_task]
-        large = [r["_k"] for r in sizes if r["nd"] > max_distinct_per_task]
-        out = []
-        if small:
-            exact = vc.filter(F.col("_k").isin(small)).groupBy("_k").agg(
-                F.percentile("_v", list(probs), F.col("_c")).alias("_q")
-            ).collect()
-            out += [(r["_k"], float(q), v) for r in exact for q, v in zip(probs, r["_q"])]
-        if large:
-            out += _bucketed_quantile_rows(vals.filter(F.col("_k").isin(large)), probs, buckets, max_distinct_per_task)
-    finally:
-        vc.unpersist()
-    return sorted(out)
-
-
-def _bucketed_quantile_rows(
-    vals: DataFrame, probs: Sequence[float], buckets: int, max_distinct: int = MAX_DISTINCT_PER_TASK
-) -> list[tuple[str, float, float]]:
-    """Exact quantiles of large columns, ranking values only inside the ranges that hold the
-    wanted ranks."""
-    totals = {r["_k"]: r["n"] for r in vals.groupBy("_k").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted, ranks = {}, {}
-    for k, total in totals.items():
-        for q in probs:
-            pos = q * (total - 1)
-            lo = math.floor(pos)
-            hi = min(lo + 1, total - 1)
-            wanted[(k, q)] = (lo, hi, pos - lo)
-            ranks.setdefault(k, set()).update({lo, hi})
-    at = _values_at_ranks(vals, ranks, buckets, max_distinct)
+    pairs = _values(long_df, key, value).groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    dealt = pairs.repartitionByRange(ranges, "_k", "_v") if ranges else pairs.repartitionByRange("_k", "_v")
+    dealt = checkpointed(dealt.withColumn("_p", F.spark_partition_id()))
+    parts = dealt.groupBy("_k", "_p").agg(F.sum("_c").alias("n"), F.min("_v").alias("least")).orderBy("_k", "least").collect()
+    before: dict[str, int] = {}
+    starts = []
+    for r in parts:
+        starts.append((r["_k"], r["_p"], before.get(r["_k"], 0), r["n"]))
+        before[r["_k"]] = before.get(r["_k"], 0) + r["n"]
+    position = {(k, q): q * (n - 1) for k, n in before.items() for q in probs}
+    wanted = {(k, rank) for (k, _), at in position.items() for rank in (math.floor(at), math.ceil(at))}
+    asked = [(k, p, start, rank) for k, p, start, n in starts for kk, rank in wanted if kk == k and start <= rank < start + n]
+    if not asked:
+        return []
+    ranks = F.broadcast(long_df.sparkSession.createDataFrame(asked, "_k string, _p int, _start long, _rank long"))
+    up_to = F.sum("_c").over(Window.partitionBy("_k", "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    held = dealt.join(ranks.select("_k", "_p").distinct(), ["_k", "_p"], "left_semi").withColumn("_end", up_to)
+    inside = (F.col("_rank") < F.col("_start") + F.col("_end")) & (F.col("_rank") >= F.col("_start") + F.col("_end") - F.col("_c"))
+    found = {(r["_k"], r["_rank"]): r["_v"] for r in held.join(ranks, ["_k", "_p"]).where(inside).select("_k", "_rank", "_v").collect()}
     out = []
-    for (k, q), (lo, hi, frac) in sorted(wanted.items()):
-        v_lo, v_hi = at[(k, lo)], at[(k, hi)]
-        out.append((k, float(q), v_lo + (v_hi - v_lo) * frac if frac else v_lo))
-    return out
-
-
-def _values_at_ranks(
-    vals: DataFrame, ranks: dict[str, set[int]], buckets: int, max_distinct: int, depth: int = 0
-) -> dict[tuple[str, int], float]:
-    """{(key, rank): value} for 0-based ranks in each key's ascending values.
-
-    Values are split into `buckets` ranges by a sketch; a range holding a wanted rank is
-    ranked directly when it has at most max_distinct distinct values, and split again
-    otherwise (a few levels suffice, each dividing the range by `buckets`).
-    """
-    spark = vals.sparkSession
-    splits = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy("_k").agg(F.percentile_approx("_v", splits, 16 * buckets).alias("bounds")).collect()
-    bounds_of = {r["_k"]: sorted(set(r["bounds"])) for r in sketch}
-    bounds = spark.createDataFrame(list(bounds_of.items()), "_k string, _bounds array<double>")
-    bucketed = vals.join(F.broadcast(bounds), "_k").select(
-        "_k", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_b"), "_v"
-    )
-    vc = bucketed.groupBy("_k", "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
-    found: dict[tuple[str, int], float] = {}
-    try:
-        sizes = vc.groupBy("_k", "_b").agg(F.sum("_c").alias("_nb"), F.count(F.lit(1)).alias("_nd")).collect()
-        per_key: dict[str, list[tuple[int, int, int]]] = {}
-        for r in sizes:
-            per_key.setdefault(r["_k"], []).append((r["_b"], r["_nb"], r["_nd"]))
-        direct, deeper = [], {}
-        for k, parts in per_key.items():
-            parts.sort()
-            start = 0
-            for b, nb, nd in parts:
-                for rank in ranks.get(k, ()):
-                    if start <= rank < start + nb:
-                        if nd <= max_distinct or depth >= 3:
-                            direct.append((k, b, rank - start, rank))
-                        else:
-                            deeper.setdefault((k, b, start), set()).add(rank)
-                start += nb
-        if direct:
-            tdf = spark.createDataFrame(sorted(set(direct)), "_k string, _b int, _r long, _g long")
-            cand = vc.join(F.broadcast(tdf.select("_k", "_b").distinct()), ["_k", "_b"], "left_semi")
-            w = Window.partitionBy("_k", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-            cand = cand.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-            picked = cand.join(F.broadcast(tdf), ["_k", "_b"]).filter(
-                (F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi"))
-            ).select("_k", "_g", "_v").collect()
-            found.update({(r["_k"], r["_g"]): r["_v"] for r in picked})
-    finally:
-        vc.unpersist()
-    if deeper:
-        # every range still too large is split again, all of them in one pass per level
-        sub_key = None
-        sub_ranks: dict[str, set[int]] = {}
-        for (k, b, start), wanted in deeper.items():
-            edges = bounds_of[k]
-            cond = F.col("_k") == F.lit(k)
-            if b > 0:
-                cond = cond & (F.col("_v") > F.lit(edges[b - 1]))
-            if b < len(edges):
-                cond = cond & (F.col("_v") <= F.lit(edges[b]))
-            name = f"{k}\x1f{b}"
-            sub_key = F.when(cond, F.lit(name)) if sub_key is None else sub_key.when(cond, F.lit(name))
-            sub_ranks[name] = {r - start for r in wanted}
-        sub = vals.select(sub_key.alias("_k"), "_v").filter(F.col("_k").isNotNull())
-        inner = _values_at_ranks(sub, sub_ranks, buckets, max_distinct, depth + 1)
-        for (k, b, start), wanted in deeper.items():
-            name = f"{k}\x1f{b}"
-            found.update({(k, r): inner[(name, r - start)] for r in wanted})
-    return found
+    for (k, q), at in position.items():
+        low, high = found[k, math.floor(at)], found[k, math.ceil(at)]
+        out.append((k, float(q), low + (high - low) * (at - math.floor(at)) if high != low else low))
+    return sorted(out)
 
 
 def exact_quantiles(
@@ -157,11 +68,10 @@ def exact_quantiles(
     probs: Sequence[float] = QUARTILES,
     key: str = "column_name",
     value: str = "value",
-    buckets: int = 64,
-    max_distinct_per_task: int = MAX_DISTINCT_PER_TASK,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Long result (key, q, value) of exact_quantile_rows."""
-    rows = exact_quantile_rows(long_df, probs, key, value, buckets, max_distinct_per_task)
+    rows = exact_quantile_rows(long_df, probs, key, value, ranges)
     return long_df.sparkSession.createDataFrame(rows, f"{key} string, q double, value double")
 
 

@@ -67,3 +67,27 @@ def seed_awards(
     log.info("seed %s: %d rows; non-null per column: %s", table, total,
              {r["column_name"]: r["non_null"] for r in info})
     return replace_and_read_back(spark, rows, url, table, properties)
+
+
+# White space as Unicode defines it, for credits that hold no-break spaces and line breaks.
+EDGE_SPACE = r"^[\s\x1c-\x1f\x85\p{Z}]+|[\s\x1c-\x1f\x85\p{Z}]+\z"
+
+
+def credited_workers(nominations: DataFrame) -> DataFrame:
+    """One row per nomination, worker and role, from credits like 'name, role; name, role'.
+
+    A remark in parentheses at an item's end is dropped.  What follows the last comma is the role;
+    an item without a comma has none.  A pair that one credits text repeats counts once.
+    """
+    rows = lowercase_text(nulls_from_tokens(nominations))
+    strip = lambda text: F.regexp_replace(text, EDGE_SPACE, "")
+    items = F.transform(F.split("workers", ";"), lambda item: F.regexp_replace(strip(item), r"\([^(]*\)\z", ""))
+
+    def pair(item):
+        comma = item.contains(",")
+        worker = F.when(comma, F.regexp_replace(item, r",[^,]*\z", "")).otherwise(item)
+        return F.struct(strip(worker).alias("worker"), F.when(comma, strip(F.regexp_extract(item, r",([^,]*)\z", 1))).alias("role"))
+
+    pairs = F.array_distinct(F.transform(F.filter(items, lambda item: strip(item) != ""), pair))
+    kept = ["year", "title", "category", "nominee", "artist", "winner"]
+    return rows.select(*kept, F.explode(pairs).alias("p")).select(*kept, "p.worker", "p.role")

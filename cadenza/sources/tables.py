@@ -64,10 +64,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One raw table, with its declared schema so a drifting file fails loudly."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def stored_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One raw table with the columns and types that its files have."""
+    return spark.read.parquet(table_path(base_dir, name))
+
 
+def schema_drift(found: T.StructType, expected: T.StructType) -> list[str]:
+    """What keeps a stored table from being read: expected columns that are missing or of another type."""
+    types = {f.name: f.dataType.simpleString() for f in found.fields}
+    return [
+        f"{f.name} {f.dataType.simpleString()} is {types.get(f.name, 'missing')}"
+        for f in expected.fields
+        if types.get(f.name) != f.dataType.simpleString()
+    ]
 
-def read_raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, base_dir, name) for name in RAW_TABLES}
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The documented columns of one raw table; fails if one is missing or has another type."""
+    table = stored_table(spark, base_dir, name)
+    if drift := schema_drift(table.schema, SCHEMAS[name]):
+        raise ValueError(f"table {name} in {base_dir}: {'; '.join(drift)}")
+    return table.select(*SCHEMAS[name].names)

@@ -30,6 +30,7 @@ from cadenza.sources.tables import ARTIST_DETAILS_SCHEMA
 def landed_details(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """A stream of landed detail responses with their arrival order."""
     reader = spark.readStream.schema(ARTIST_DETAILS_SCHEMA).option("pathGlobFilter", pattern)
+    reader = reader.option("maxFileAge", "36500d")  # a file that lands late still counts
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.parquet(landing_dir)

@@ -83,11 +83,11 @@ def test_quartiles_fences_and_whiskers(spark):
     assert (b.lower_whisker, b.upper_whisker, b.outliers) == (1.0, 3.0, 1)
 
 
-def test_bucketed_quantiles_equal_the_bounded_path(spark):
+def test_quantiles_do_not_depend_on_the_number_of_ranges(spark):
     df = spark.createDataFrame([(float(i % 37) * 1.5 + (i % 7),) for i in range(2000)], "x double")
     long = to_long(df, ["x"])
     a = sorted(tuple(r) for r in exact_quantiles(long, (0.1, 0.25, 0.5, 0.9)).collect())
-    b = sorted(tuple(r) for r in exact_quantiles(long, (0.1, 0.25, 0.5, 0.9), buckets=8, max_distinct_per_task=5).collect())
+    b = sorted(tuple(r) for r in exact_quantiles(long, (0.1, 0.25, 0.5, 0.9), ranges=40).collect())
     assert a == b
 
 
@@ -97,6 +97,12 @@ def test_constant_column_correlates_as_null(spark):
     assert got[("a", "b")] is None and got[("a", "a")] is None and got[("b", "b")] == 1.0
 
 
+def test_constant_columns_of_any_value_and_length_correlate_as_null(spark):
+    df = spark.range(1_000_000).select(F.lit(0.123).alias("a"), F.rand(1).alias("b"), F.when(F.col("id") % 2 == 0, 0.7).alias("c"))
+    got = {(r.column_a, r.column_b): r.corr for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert {k for k, v in got.items() if v is not None} == {("b", "b")}
+
+
 def test_correlation_uses_pairwise_complete_rows(spark):
     df = spark.createDataFrame([(1.0, 2.0, 1.0), (2.0, 4.0, None), (3.0, 7.0, 3.0), (4.0, 8.0, 2.0)], "a double, b double, c double")
     got = {(r.column_a, r.column_b): r.corr for r in correlation_matrix(df, ["a", "b", "c"]).collect()}

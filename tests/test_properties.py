@@ -21,8 +21,8 @@ values = st.lists(st.integers(min_value=-50, max_value=50).map(lambda v: v / 4),
 def test_exact_quantiles_equal_numpy(spark, xs):
     long = spark.createDataFrame([("x", v) for v in xs], "column_name string, value double")
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
-    for limit in (100, 3):  # one bounded pass, and the bucketed path with nested ranges
-        got = {q: v for _, q, v in exact_quantile_rows(long, probs, buckets=4, max_distinct_per_task=limit)}
+    for ranges in (1, 7):
+        got = {q: v for _, q, v in exact_quantile_rows(long, probs, ranges=ranges)}
         for q in probs:
             assert abs(got[q] - float(np.quantile(xs, q))) <= 1e-9 * max(1.0, abs(got[q]))
 
