@@ -2,130 +2,95 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.text import BLANKS
+from cadenza.llm.text import BLANKS, let, whole, words
 
 #: A text needs so many words; at most this percentage of them may lie in repeats, of so many words each.
 MIN_WORDS, MAX_REPEATED, REPEAT = 10, 20, 5
 #: No single repeat may be longer than this, in words.
 LONGEST = 200
-SYMBOLS = "#*$%&|<>"
-#: Bytes of text looked at together.
-BYTES_AT_ONCE = 1 << 22
+NO_SYMBOLS = "[^#*$%&|<>]+"
+#: Lengths, in words, at which prefixes of suffixes are compared; together they reach beyond LONGEST.
+STEPS = [1 << k for k in range(LONGEST.bit_length())]
 
-IS_BLANK = np.isin(np.arange(256), [*BLANKS.encode()])
-IS_SYMBOL = np.isin(np.arange(256), [*SYMBOLS.encode()])
-BEGINS_CHAR = (np.arange(256) & 0xC0) != 0x80
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat")
-MEASURES_TYPE = pa.struct([(m, pa.int64()) for m in MEASURES])
+def _prefixes(w: Column) -> Column:
+    """For each of STEPS an array with a hash for each word: of so many words from there on, or up to the end."""
+    first = F.transform(w, lambda x: F.xxhash64(x))
+    double = lambda last, step: F.transform(last, lambda x, i: F.xxhash64(x, F.get(last, i + step)))
+    return F.aggregate(
+        F.array(*map(F.lit, STEPS[:-1])), F.array(first), lambda done, step: F.concat(done, F.array(let(F.element_at(done, -1), lambda last: double(last, step))))
+    )
+
 
+def _common(prefixes: Column, a: Column, b: Column) -> Column:
+    """How many words the suffixes from a and b on share, up to sum(STEPS)."""
+    longer = lambda n, k: n + F.when(F.get(F.get(prefixes, k), a + n) == F.get(F.get(prefixes, k), b + n), F.get(F.array(*map(F.lit, STEPS)), k)).otherwise(0)
+    return F.aggregate(F.array(*map(F.lit, reversed(range(len(STEPS))))), F.lit(0), longer)
 
-def suffix_array(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(order, common): all suffixes in order, and how many letters each shares with the one before.
 
-    Ranks by the first 1, 2, 4... letters; the ranks of all these lengths then give the common
-    prefixes.  Letters are ordered by value.
+def suffix_array(w: Column, places: Column) -> Column:
+    """(at, common): the suffixes of `w` that begin at `places`, in order, and how many words each shares with the one before.
+
+    Words are ordered by hash.  Shared words are counted up to sum(STEPS), and suffixes that share
+    more are in any order.
     """
-    n = len(letters)
-    rank = np.unique(letters, return_inverse=True)[1].astype(np.int64) + 1
-    ranks, length = [rank], 1
-    while rank.max() < n and length < n:
-        after = np.zeros(n, np.int64)
-        after[:-length] = rank[length:]
-        rank = np.unique(rank * (n + 1) + after, return_inverse=True)[1].astype(np.int64) + 1
-        ranks.append(rank)
-        length *= 2
-    order = np.argsort(rank, kind="stable")
-    a, b = order[:-1].copy(), order[1:].copy()
-    common = np.zeros(n, np.int64)
-    for k in reversed(range(len(ranks))):
-        padded = np.append(ranks[k], [0])
-        same = (np.maximum(a, b) + (1 << k) <= n) & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])
-        common[1:] += same << k
-        a += same << k
-        b += same << k
-    return order, common
-
-
-def repeats(words: np.ndarray, text: np.ndarray, least: int = REPEAT) -> np.ndarray:
-    """For each word, the length of the longest repeat that starts there, or 0 if under `least` words.
-
-    words: a number for each distinct word; text: the number of the text it is in, in order.  A
-    repeat is found twice or more within one text; its places may overlap.
+
+    def ordered(prefixes: Column) -> Column:
+        word = lambda i: F.coalesce(F.get(F.get(prefixes, F.lit(0)), i), F.lit(-(1 << 63)))
+        compare = lambda a, b: let(_common(prefixes, a, b), lambda n: let(
+            F.struct(word(a + n).alias("a"), word(b + n).alias("b")), lambda x: F.when(x["a"] < x["b"], -1).when(x["a"] > x["b"], 1).otherwise(0)))
+        return let(F.array_sort(places, compare), lambda order: F.transform(
+            order, lambda a, k: F.struct(a.alias("at"), _common(prefixes, a, F.get(order, k - 1)).alias("common"))))
+
+    return let(_prefixes(w), ordered)
+
+
+def _repeats(w: Column, windows: Column) -> Column:
+    """(covered, longest): how many words lie in repeats, and the length of the longest one."""
+    keyed = F.array_sort(F.transform(windows, lambda x, i: F.struct(x.alias("key"), i.alias("at"))))
+    again = let(keyed, lambda s: F.filter(s, lambda x, k: F.coalesce(x["key"] == F.get(s, k - 1)["key"], F.lit(False)) | F.coalesce(x["key"] == F.get(s, k + 1)["key"], F.lit(False))))
+
+    def united(suffixes: Column) -> Column:
+        end = lambda x, k: x["at"] + F.greatest(x["common"], F.get(suffixes, k + 1)["common"])
+        spans = F.array_sort(F.transform(suffixes, lambda x, k: F.struct(x["at"].alias("at"), end(x, k).alias("end"))))
+        add = lambda done, x: F.struct(
+            F.greatest(done["end"], x["end"]).alias("end"),
+            (done["covered"] + F.greatest(F.lit(0), x["end"] - F.greatest(done["end"], x["at"]))).alias("covered"),
+        )
+        covered = F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit(0).alias("covered")), add, lambda done: done["covered"])
+        return F.struct(covered.alias("covered"), F.array_max(F.transform(suffixes, lambda x: x["common"])).alias("longest"))
+
+    return let(suffix_array(w, F.transform(again, lambda x: x["at"])), united)
+
+
+def repetition(text: Column) -> Column:
+    """Measures of a text: a struct of words, their characters, symbols, repeated lines, repeated words and the longest repeat.
+
+    A repeat has at least REPEAT words and is found twice or more in the text; its places may
+    overlap.  The longest one is measured up to sum(STEPS) words.
     """
-    longest = np.zeros(len(words), np.int64)
-    if len(words) < least:
-        return longest
-    # only texts in which some window of `least` words comes twice need a suffix array
-    window = text[: len(words) - least + 1].astype(np.uint64)
-    for k in range(least):
-        window = (window ^ (window >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[k : len(words) - least + 1 + k].astype(np.uint64)
-    order = np.argsort(window)
-    twice = window[order[1:]] == window[order[:-1]]
-    some = np.zeros(int(text[-1]) + 1, bool)
-    some[text[order[1:][twice]]] = True
-    at = np.flatnonzero(some[text])
-    if len(at):
-        letters = text[at].astype(np.int64) * (int(words.max()) + 1) + words[at]  # no letter is in two texts
-        order, common = suffix_array(letters)
-        longest[at[order]] = np.maximum(common, np.append(common[1:], 0))
-        longest[longest < least] = 0
-    return longest
-
-
-def _measure(texts: pa.Array) -> np.ndarray:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
-    begins = np.concatenate([[0], ends[:-1]])
-    raw = np.frombuffer("".join(plain := texts.to_pylist()).encode(), np.uint8)
-    until = lambda flags: np.concatenate([[0], np.cumsum(flags)])
-    within = lambda flags: (total := until(flags))[ends] - total[begins]
-    inner = ~IS_BLANK[raw]
-    starts = inner.copy()
-    starts[1:] &= ~inner[:-1]
-    starts[begins[begins < len(raw)]] = inner[begins[begins < len(raw)]]
-    n_words = within(starts)
-    place = until(inner)  # where each byte is once the blanks are gone
-    offsets = np.append(place[:-1][starts], place[-1]).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(raw[inner].tobytes())])
-    text = np.repeat(np.arange(len(plain)), n_words)
-    longest = repeats(pc.dictionary_encode(words).indices.to_numpy().astype(np.int64), text)
-    at = np.flatnonzero(longest)
-    edges = np.zeros(len(text) + 1, np.int64)
-    np.add.at(edges, at, 1)
-    np.add.at(edges, at + longest[at], -1)
-    covered = np.bincount(text, np.cumsum(edges)[:-1] > 0, len(plain)).astype(np.int64)
-    top = np.zeros(len(plain), np.int64)
-    np.maximum.at(top, text[at], longest[at])
-    lines = [[x for x in t.split("\n") if x.strip(BLANKS)] if "\n" in t else () for t in plain]
-    again = np.array([len(x) - len(set(x)) for x in lines], np.int64)
-    return np.stack([n_words, within(inner & BEGINS_CHAR[raw]), within(IS_SYMBOL[raw]), again, covered, top])
-
-
-def measure(texts: pa.Array) -> pa.Array:
-    """A struct of MEASURES for each text; a missing text counts as empty."""
-    texts = texts.fill_null("")
-    step = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // BYTES_AT_ONCE
-    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1), len(texts)]
-    parts = [_measure(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
-    columns = np.concatenate(parts, axis=1) if parts else np.empty((len(MEASURES), 0), np.int64)
-    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], fields=list(MEASURES_TYPE))
-
-
-def repetition(text: str | Column) -> Column:
-    """Measures of a text: a struct of words, their characters, symbols, repeated lines and repeated words."""
-    schema = "struct<" + ", ".join(f"{m}: long" for m in MEASURES) + ">"
-
-    def run(texts: pa.Array) -> pa.Array:
-        return measure(texts)
-
-    # not deterministic: else a filter on the result measures every text a second time
-    return F.arrow_udf(run, schema).asNondeterministic()(text)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    again = F.when(text.contains("\n"), let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))).otherwise(0)
+
+    def measured(w: Column) -> Column:
+        window = lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(REPEAT)))
+        windows = F.when(F.size(w) > REPEAT, F.transform(F.sequence(F.lit(0), F.size(w) - REPEAT), window)).otherwise(F.array().cast("array<bigint>"))
+        none = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("longest"))
+        # only a text in which some window comes twice needs a suffix array
+        found = let(windows, lambda x: F.when(F.size(F.array_distinct(x)) < F.size(x), _repeats(w, x)).otherwise(none))
+        return let(found, lambda r: F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            F.char_length(F.regexp_replace(text, NO_SYMBOLS, "")).cast("long").alias("n_symbols"),
+            again.cast("long").alias("n_dup_lines"),
+            r["covered"].cast("long").alias("n_repeat_words"),
+            r["longest"].cast("long").alias("longest_repeat"),
+        ))
+
+    return let(words(text), measured)
 
 
 def judged(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -135,12 +100,12 @@ def judged(docs: DataFrame, text_col: str = "text") -> DataFrame:
     if it fails or has one very long repeat.  A null text counts as empty and fails.  Each row is
     judged by itself; all columns stay as they are (but one named `rules`).
     """
-    measured = docs.withColumn("rules", repetition(text_col))
-    n, again = F.col("rules.n_words"), F.col("rules.n_repeat_words")
-    failed = (n < MIN_WORDS) | (100 * again > MAX_REPEATED * n)
-    return measured.withColumn(
-        "rules", F.col("rules").withField("base_failed", failed).withField("kept", ~failed & (F.col("rules.longest_repeat") <= LONGEST))
-    )
+
+    def verdict(m: Column) -> Column:
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED * m["n_words"])
+        return m.withField("base_failed", failed).withField("kept", ~failed & (m["longest_repeat"] <= LONGEST))
+
+    return docs.withColumn("rules", let(repetition(whole(text_col)), verdict))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

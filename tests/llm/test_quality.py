@@ -1,11 +1,10 @@
 import random
 import re
 
-import numpy as np
-import pyarrow as pa
-import pytest
+from pyspark.sql import functions as F
 
 from cadenza.llm import quality
+from cadenza.llm.text import whole
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -35,24 +34,23 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("at_once", [quality.BYTES_AT_ONCE, 50])
-def test_measures_match_a_comparison_of_all_places(monkeypatch, at_once):
-    monkeypatch.setattr(quality, "BYTES_AT_ONCE", at_once)
+def test_measures_match_a_comparison_of_all_places(documents):
     texts = made_up_texts()
-    found = quality.measure(pa.array(texts, pa.string())).to_pylist()
-    assert [tuple(f.values()) for f in found] == [plain_measures(t) for t in texts]
-
-
-def test_suffix_order_and_common_prefixes():
-    rng = np.random.default_rng(2)
-    for n, values in ((1, 1), (30, 1), (200, 2), (300, 50)):
-        letters = rng.integers(0, values, n)
-        order, common = quality.suffix_array(letters)
-        suffixes = [letters[i:].tolist() for i in order]
-        assert suffixes == sorted(suffixes)
-        for k in range(1, n):
-            a, b = suffixes[k - 1], suffixes[k]
-            assert common[k] == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    found = documents(texts).select("doc_id", quality.repetition(whole("text")).alias("m")).orderBy("doc_id").collect()
+    assert [tuple(r.m) for r in found] == [plain_measures(t) for t in texts]
+
+
+def test_suffix_order_gives_each_place_its_longest_common_prefix(spark):
+    rng = random.Random(2)
+    for n, values in ((1, 1), (30, 1), (120, 2), (150, 20)):
+        words = [f"w{rng.randrange(values)}" for _ in range(n)]
+        rows = spark.createDataFrame([(words,)], "w array<string>")
+        found = rows.select(F.inline(quality.suffix_array(F.col("w"), F.sequence(F.lit(0), F.size("w") - 1)))).collect()
+        assert sorted(r["at"] for r in found) == list(range(n))
+        shared = lambda a, b: next((k for k in range(n) if max(a, b) + k >= n or words[a + k] != words[b + k]), n)
+        after = [r.common for r in found[1:]] + [0]
+        for r, following in zip(found, after):
+            assert max(r.common, following) == max((shared(r["at"], b) for b in range(n) if b != r["at"]), default=0)
 
 
 def test_clean_texts_are_kept_and_repetitive_ones_are_not(documents):
