@@ -16,9 +16,10 @@ from cadenza import session as ss
 from cadenza.functions.dates import parse_utc_timestamp
 from cadenza.operators import duplicates as dup
 from cadenza.operators.aggregate import token_counts, top_k, year_counts
+from cadenza.operators.columns import select_by_type
 from cadenza.operators.distributions import category_share, histogram
 from cadenza.operators.profile import column_info as column_info_of
-from cadenza.operators.profile import describe_times, table_shape, type_census
+from cadenza.operators.profile import describe_text, describe_times, table_shape, type_census
 from cadenza.operators.rows import drop_null_rows, filter_equals, head_rows, rows_with_nulls
 from cadenza.plans import artists as ar
 from cadenza.plans import awards as aw
@@ -400,9 +401,15 @@ def _file_order_head(df: DataFrame, n: int = 5) -> DataFrame:
     return first.select(F.concat_ws("#", "_at.file_path", "_at.row_index").alias("position"), "row")
 
 
+def _rows_as_json(df: DataFrame, key: str) -> DataFrame:
+    """Each row as JSON text beside its key, for report sections that list rows."""
+    return df.select(key, F.to_json(F.struct(*df.columns)).alias("row"))
+
+
 def profile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality and distribution report on raw tracks: shape, nulls, duplicates, statistics,
-    outliers, frequencies, histograms, density and correlations, as report rows."""
+    """Quality and distribution report on raw tracks: shape, nulls, duplicates and the rows
+    behind them, statistics, outliers, box plots, frequencies, histograms, density and
+    correlations, as report rows."""
     raw = _tracks(spark, data_dir)
     tokens = tr.tracks_null_tokens(raw)
     nf = _stage(spark, drop_null_rows(tokens), "tracks_null_free")
@@ -410,17 +417,22 @@ def profile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     dups = dup.duplicate_count(tokens, ["row_no"])
     id_repeats = multiplicity.agg(F.count_if("repeated").alias("rows_with_repeated_id"))
     top = pf.top_ten_values({"tracks": (nf, ["artists", "album_name", "track_name", "track_genre"])})
-    head = head_rows(raw, "row_no").select("row_no", F.to_json(F.struct(*raw.columns)).alias("row"))
+    head = _rows_as_json(head_rows(raw, "row_no"), "row_no")
     return rp.profile_sections([
         ("head", head, "row_no"),
         ("shape", table_shape(raw, TRACKS), "table_name"),
         ("columns", column_info_of(tokens, TRACKS).drop("table_name"), "column_name"),
+        ("rows_with_nulls", _rows_as_json(rows_with_nulls(tokens), "row_no"), "row_no"),
         ("duplicates", dups, None),
+        ("duplicated_rows", _rows_as_json(dup.duplicated_rows(tokens, ignore=["row_no"]), "row_no"), "row_no"),
         ("repeated_ids", id_repeats, None),
         ("case_only_ids", tr.case_only_track_ids(raw).agg(F.count(F.lit(1)).alias("ids")), None),
         ("numbers", pf.describe_track_numbers(nf), "column_name"),
         ("text", pf.describe_track_text(nf), "column_name"),
         ("outliers", pf.outlier_counts(nf), "column_name"),
+        ("box_plots", pf.track_box_stats(nf), "column_name"),
+        ("histograms", pf.numeric_histograms(nf).withColumn(
+            "item", F.concat_ws("#", "column_name", "bin")).drop("column_name", "bin"), "item"),
         ("top_values", top.withColumn("item", F.concat_ws("#", "source", "rank")).drop("source", "rank"), "item"),
         ("explicit", category_share(nf, "explicit"), "explicit"),
         ("popularity_histogram", pf.popularity_histogram(nf), "bin"),
@@ -435,13 +447,14 @@ def profile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on award nominations: shape, types, nulls, duplicates, UTC times, year
-    statistics and trend, top categories and nominees, outliers and the year histogram."""
+    statistics and trend, text statistics, top categories, nominees and artists, and the
+    year histogram."""
     raw = _nominations(spark, data_dir)
     tokens = aw.nominations_null_tokens(raw)
     complete = _stage(spark, drop_null_rows(tokens), "nominations_complete")
     years = complete.select(F.col("year").alias("value"))
     long = complete.select(F.lit("year").alias("g"), F.col("year").cast("double").alias("value"))
-    top = pf.top_ten_values({"nominations": (complete, ["category", "nominee"])})
+    top = pf.top_ten_values({"nominations": (complete, ["category", "nominee", "artist"])})
     return rp.profile_sections([
         ("head", _file_order_head(raw), "position"),
         ("shape", table_shape(raw, NOMINATIONS), "table_name"),
@@ -449,6 +462,7 @@ def profile_awards(spark: SparkSession, data_dir: str) -> DataFrame:
         ("rows_with_nulls", rows_with_nulls(tokens).agg(F.count(F.lit(1)).alias("rows")), None),
         ("duplicates", dup.duplicate_count(tokens), None),
         ("times_utc", describe_award_times(spark, data_dir), "column_name"),
+        ("text", describe_text(complete, select_by_type(complete, "text").columns), "column_name"),
         ("year", pf.award_year_stats(years), None),
         ("per_year", year_counts(complete, F.col("year")), "year"),
         ("top_values", top.withColumn("item", F.concat_ws("#", "source", "rank")).drop("source", "rank"), "item"),
@@ -457,7 +471,7 @@ def profile_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on extracted artists: shape, types, nulls, duplicates, distinct values, date
+    """Report on extracted artists: shape, types, nulls, duplicates, distinct values, text and date
     statistics, type and country counts, end-year trend and top genres."""
     flat = _stage(spark, _flat(spark, data_dir), "artists_flat")
     extracted = ar.extracted_artists(flat)
@@ -471,6 +485,7 @@ def profile_artists(spark: SparkSession, data_dir: str) -> DataFrame:
         ("columns", column_info_of(extracted, "artists").drop("table_name"), "column_name"),
         ("duplicates", dup.duplicate_count(extracted), None),
         ("distinct", extracted.agg(*[F.count_distinct(c).alias(c) for c in ("type", "country", "begin_area")]), None),
+        ("text", describe_text(extracted, select_by_type(extracted, "text").columns), "column_name"),
         ("times", describe_times(clean, ["begin_date", "end_date", "timestamp"]), "column_name"),
         ("type_counts", extracted.groupBy("type").agg(F.count(F.lit(1)).alias("rows")), "type"),
         ("country_counts", extracted.groupBy("country").agg(F.count(F.lit(1)).alias("rows")), "country"),

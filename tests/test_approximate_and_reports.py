@@ -54,9 +54,29 @@ def test_reports_have_their_sections(spark, data_root):
         assert sections <= {r.section for r in report.select("section").distinct().collect()}, name
 
 
-def test_profile_tracks_agrees_with_describe(spark, data_root):
+def test_profile_tracks_agrees_with_the_single_queries(spark, data_root):
+    d = f"{data_root}/odd"
+    report = jobs.profile_tracks(spark, d).cache()
+    section = lambda name, metric: {r["item"]: r["value"] for r in report.filter((F.col("section") == name) & (F.col("metric") == metric)).collect()}
+    described = jobs.describe_track_numbers(spark, d).collect()
+    assert {k: float(v) for k, v in section("numbers", "p50").items()} == {r.column_name: r.p50 for r in described}
+    boxes = jobs.track_box_stats(spark, d).collect()
+    assert {k: float(v) for k, v in section("box_plots", "upper_whisker").items()} == {r.column_name: r.upper_whisker for r in boxes}
+    bins = jobs.numeric_histograms(spark, d).collect()
+    assert {k: int(v) for k, v in section("histograms", "rows").items()} == {f"{r.column_name}#{r.bin}": r["rows"] for r in bins}
+    for name, query in (("rows_with_nulls", jobs.null_track_rows), ("duplicated_rows", jobs.duplicated_track_rows)):
+        listed = section(name, "row")
+        assert listed and {int(k) for k in listed} == {r.row_no for r in query(spark, d).collect()}
+    report.unpersist()
+
+
+def test_reports_describe_text_columns(spark, data_root):
     d = f"{data_root}/sf0.001"
-    report = jobs.profile_tracks(spark, d).filter((F.col("section") == "numbers") & (F.col("metric") == "p50"))
-    got = {r.item: float(r.value) for r in report.collect()}
-    exact = {r.column_name: r.p50 for r in jobs.describe_track_numbers(spark, d).collect()}
-    assert got == exact
+    awards = jobs.profile_awards(spark, d).cache()
+    top = awards.filter((F.col("section") == "text") & (F.col("item") == "artist")).collect()
+    first = awards.filter((F.col("section") == "top_values") & (F.col("item") == "nominations.artist#1")).collect()
+    text, ranked = {r["metric"]: r["value"] for r in top}, {r["metric"]: r["value"] for r in first}
+    assert (text["top"], text["freq"]) == (ranked["value"], ranked["rows"])
+    awards.unpersist()
+    types = jobs.profile_artists(spark, d).filter("section = 'text' AND item = 'type' AND metric = 'count'").collect()
+    assert int(types[0]["value"]) == sum(r["rows"] for r in jobs.artist_type_counts(spark, d).collect())

@@ -1,5 +1,8 @@
 """Every published copy of the merged table reads back as the returned rows."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza import jobs
@@ -26,6 +29,29 @@ def test_published_copies_read_back(spark, data_root):
     assert published.filter(F.col("country") == "N/A").count() == 0
 
 
+def test_each_publication_adds_an_export_and_leaves_earlier_ones(spark, data_root):
+    root = Path(ss.work_path(spark, "exports").removeprefix("file:"))
+    exports = lambda: {p: sorted(f.name for f in p.iterdir()) for p in root.glob("merged-*")}
+    first = jobs.publish_merged(spark, f"{data_root}/sf0.001")
+    before = exports()
+    second = jobs.publish_merged(spark, f"{data_root}/odd")
+    after = exports()
+    (new,) = after.keys() - before.keys()
+    assert before and {p: after[p] for p in before} == before
+    assert _rows(read_csv(spark, str(new), second.schema)) == _rows(second)
+    jobs.profile_merged(spark, f"{data_root}/sf0.001").collect()
+    assert exports() == after and first.count() > 0
+
+
+@pytest.mark.parametrize(("job", "folder", "left_out"), [(jobs.flatten_artists, "artists", ()), (jobs.flatten_artist_window, "artist_window", ("rank",))])
+def test_flattened_artists_are_written_as_csv(spark, data_root, job, folder, left_out):
+    flat = job(spark, f"{data_root}/sf0.01").drop(*left_out, "timestamp")
+    schema = job(spark, f"{data_root}/sf0.01").drop(*left_out).schema
+    written = read_csv(spark, ss.work_path(spark, "outputs", folder), schema).drop("timestamp")
+    expected = flat.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in flat.columns])  # empty fields read as null
+    assert flat.count() > 0 and _rows(written) == _rows(expected)
+
+
 def test_full_etl_rerun_replaces_outputs(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     first = _rows(jobs.full_etl(spark, data_dir))
@@ -38,8 +64,6 @@ def test_full_etl_rerun_replaces_outputs(spark, data_root):
 def test_full_etl_fails_without_an_input(spark, data_root, tmp_path):
     import shutil
 
-    import pytest
-
     partial = tmp_path / "partial"
     partial.mkdir()
     for name in ("tracks", "nominations", "search_pages"):
