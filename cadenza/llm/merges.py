@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.text import let
 
-#: The most characters that are merged together; callers cut longer runs.
-LONGEST_RUN = 64
+#: The most characters that are merged together; callers cut longer runs.  The cuts of a run are the bits of one number.
+LONGEST_RUN = 61
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
 def merged(runs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(run, cuts) for distinct strings (run) of 1 to LONGEST_RUN characters: where their pieces begin and end.
+    """(run, parts) for distinct strings (run) of 1 to LONGEST_RUN characters: the pieces that make them up.
 
-    All substrings as long as pieces can be meet the piece table (token, rank) in a join and make
-    up the run's lattice.  A fold over it merges the adjacent pair of lowest rank, the leftmost of
-    equals, until no pair is a piece.
+    All substrings as long as pieces can be meet the piece table (token, rank, id) in a join and
+    make up the run's lattice.  A fold over it merges the adjacent pair of lowest rank, the leftmost
+    of equals, until no pair is a piece.  parts holds (start, id) in order; a character that is no
+    piece has a null id.
     """
     longest = pieces.agg(F.max(F.length("token"))).first()[0] or 1
-    size = F.length("run")
-    edges = (
-        runs.select("run", F.explode(F.sequence(F.lit(0), size - 1)).alias("start")).where(F.col("start") < size - 1)
-        .withColumn("end", F.explode(F.sequence(F.col("start") + 2, F.least(size, F.col("start") + longest))))
+    size, start, end = F.length("run"), F.col("start"), F.col("end")
+    edge = F.struct("rank", "start", "id", (_bit(start) + _bit(end)).alias("ends"), (2 * _bit(end) - _bit(start)).alias("reach"))
+    lattice = (
+        runs.select("run", F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
+        .withColumn("end", F.explode(F.sequence(start + 1, F.least(size, start + longest))))
         .withColumn("token", F.expr("substring(run, start + 1, end - start)"))
-        .join(F.broadcast(pieces), "token")  # as large as the vocabulary, whatever the input
+        .join(F.broadcast(pieces), "token", "left")  # as large as the vocabulary, whatever the input
+        .where(F.col("id").isNotNull() | (end == start + 1))
+        .groupBy("run").agg(F.collect_list(edge).alias("edges"), F.array_sort(F.collect_list(F.when(end > start + 1, edge))).alias("pairs"))
     )
-    key = lambda start, end: start * (LONGEST_RUN + 1) + end
-    lattice = edges.groupBy("run").agg(F.map_from_entries(F.collect_list(F.struct(key(F.col("start"), F.col("end")), "rank"))).alias("ranks"))
-
-    def merge(cuts, _):
-        pairs = F.transform(F.sequence(F.lit(1), F.size(cuts) - 2), lambda k: F.struct(
-            F.try_element_at("ranks", key(F.get(cuts, k - 1), F.get(cuts, k + 1))).alias("rank"), F.get(cuts, k).alias("cut")))
-        best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
-        return F.when(F.size(cuts) < 3, cuts).otherwise(let(best, lambda b: F.when(b.isNull(), cuts).otherwise(F.array_remove(cuts, F.coalesce(b["cut"], F.lit(-1))))))
-
-    every = F.sequence(F.lit(0), size)
-    folded = lattice.select("run", F.aggregate(F.sequence(F.lit(1), size), every, merge).alias("folded"))
-    return runs.join(folded, "run", "left").select("run", F.coalesce("folded", every).alias("cuts"))
+
+    def merge(cuts: Column, _: Column) -> Column:
+        joins_two = lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["reach"])) == 3)
+        inner = let(F.get(F.filter("pairs", joins_two), F.lit(0)), lambda e: e["reach"] - e["ends"])
+        return F.coalesce(cuts.bitwiseAND(F.bitwise_not(inner)), cuts)
+
+    every = 2 * _bit(size) - 1
+    cuts = F.when(F.size("pairs") == 0, every).otherwise(F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), every, merge))
+    left = let(cuts, lambda c: F.filter("edges", lambda e: c.bitwiseAND(e["reach"]) == e["ends"]))
+    return lattice.select("run", F.array_sort(F.transform(left, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id")))).alias("parts"))

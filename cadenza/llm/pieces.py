@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from cadenza.llm.merges import LONGEST_RUN, merged
 from cadenza.llm.text import whole
 from cadenza.llm.tokens import tokenizer_file
-from cadenza.session import checkpointed
 
 SPACE = "▁"  # stands for a space inside pieces
+#: About how much text is looked up together.
+BLOCK_BYTES = 32 << 20
 
 
 def piece_table(spark: SparkSession, model: str) -> DataFrame:
@@ -26,43 +34,74 @@ def piece_table(spark: SparkSession, model: str) -> DataFrame:
     return spark.createDataFrame(rows, "id int, token string, rank double, bytes string")
 
 
-def words(text: Column) -> Column:
-    """The text in parts that share no piece: the spaces before a word, and the word."""
-    spaced = F.when(text != "", F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))).otherwise("")
-    return F.regexp_extract_all(spaced, F.lit(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), F.lit(0))
+def splitter(tokens: Iterable[str]) -> regex.Pattern:
+    """A pattern for the parts of a text that share no piece: words with the spaces before them.
+
+    Letters and other characters part as well, if none of the vocabulary's tokens holds both.
+    """
+    fine = regex.compile(f"{SPACE}*(?:[\\p{{L}}\\p{{M}}]+|[^\\p{{L}}\\p{{M}}{SPACE}]+)|{SPACE}+")
+    return fine if all(map(fine.fullmatch, tokens)) else regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+
+def runs_of(text: str | None, pattern: regex.Pattern) -> list[str]:
+    """The text's parts in order, none longer than LONGEST_RUN."""
+    if not text:
+        return []
+    runs = pattern.findall(SPACE + text.replace(" ", SPACE))
+    if max(map(len, runs)) > LONGEST_RUN:
+        runs = [r[i : i + LONGEST_RUN] for r in runs for i in range(0, len(r), LONGEST_RUN)]
+    return runs
 
 
-def word_ids(found: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(word, ids) for each distinct word: its lattice of pieces, merged; characters without a piece become bytes."""
-    cut = F.regexp_extract_all("word", F.lit(f"(?s).{{1,{LONGEST_RUN}}}"), F.lit(0))
-    parted = found.select("word", F.posexplode(cut).alias("part", "run"))
-    tokens = pieces.where("token IS NOT NULL").select("token", "rank", "id")
-    runs = merged(parted.select("run").distinct(), tokens.where(F.length("token") > 1).select("token", "rank"))
-    single = F.expr("transform(sequence(0, size(cuts) - 2), k -> substring(run, cuts[k] + 1, cuts[k + 1] - cuts[k]))")
-    split = runs.select("run", F.posexplode(single).alias("place", "token")).join(F.broadcast(tokens.select("token", "id")), "token", "left")
+def run_ids(runs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """(run, ids) for distinct runs: their lattice of pieces, merged; characters without a piece become bytes."""
     first_byte = pieces.where("token IS NULL").agg(F.min("id")).first()[0]
-    as_bytes = F.transform(
-        F.regexp_extract_all(F.hex(F.encode("token", "UTF-8")), F.lit(".."), F.lit(0)), lambda b: (F.conv(b, 16, 10).cast("int") + F.lit(first_byte))
+    as_bytes = lambda char: F.transform(
+        F.regexp_extract_all(F.hex(F.encode(char, "UTF-8")), F.lit(".."), F.lit(0)), lambda b: F.conv(b, 16, 10).cast("int") + F.lit(first_byte)
     )
-    ids = F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id"))
-    in_order = lambda place, value: F.flatten(F.transform(F.array_sort(F.collect_list(F.struct(place, value.alias("ids")))), lambda x: x["ids"]))
-    by_run = split.groupBy("run").agg(in_order("place", ids).alias("ids"))
-    return parted.join(by_run, "run").groupBy("word").agg(in_order("part", F.col("ids")).alias("ids"))
+    ids = lambda p: F.when(p["id"].isNull(), as_bytes(F.substring("run", p["start"] + 1, F.lit(1)))).otherwise(F.array(p["id"]))
+    return merged(runs, pieces.where("token IS NOT NULL").select("token", "rank", "id")).select("run", F.flatten(F.transform("parts", ids)).alias("ids"))
 
 
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids) for every row of `docs`: the ids of its pieces, as the model's own encoder gives them.
 
-    Each distinct word is encoded once and joined back to its places.  A word of over LONGEST_RUN
-    characters is merged in parts, so its ids may differ there, though not what they decode to.  A
-    null or empty text has no ids.  Rows that repeat an id each give one; other columns are ignored.
+    The rows are dealt to blocks of about BLOCK_BYTES of text.  Each distinct run of characters is
+    encoded once for all blocks, and a block looks its texts up in the runs that it holds, so that
+    no place of a word is ever shuffled.  A run of over LONGEST_RUN characters is merged in parts, so
+    its ids may differ there, though not what they decode to.  A null or empty text has no ids.  Rows
+    that repeat an id each give one; other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
-    placed = rows.select("row", F.posexplode(words(F.col("text"))).alias("place", "word"))
-    known = checkpointed(word_ids(placed.select("word").distinct(), piece_table(docs.sparkSession, model)))
-    joined = placed.join(known, "word").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    ids = F.flatten(F.transform("parts", lambda p: p["ids"]))
-    return rows.select("doc_id", "row").join(joined, "row", "left").select("doc_id", F.coalesce(ids, F.array().cast("array<int>")).alias("ids"))
+    pieces = piece_table(docs.sparkSession, model).cache()
+    pattern = splitter(r.token for r in pieces.where("token IS NOT NULL").select("token").collect())
+    rows = docs.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
+    blocks = (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BLOCK_BYTES + 1
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).groupBy("block")
+
+    def distinct_runs(block: pa.Table) -> pa.Table:
+        runs = set()
+        for text in block["text"]:
+            runs.update(runs_of(text.as_py(), pattern))
+        return pa.table({"block": pa.repeat(block["block"][0], len(runs)), "run": pa.array(runs, pa.string())})
+
+    def look_up(block: pa.Table, known: pa.Table) -> pa.Table:
+        number = {run: k for k, run in enumerate(known["run"].to_pylist())}
+        sizes = pc.list_value_length(known["ids"]).to_numpy().astype(np.int64)
+        starts, ids = np.cumsum(sizes) - sizes, pc.list_flatten(known["ids"]).to_numpy()
+        found, offsets = [], [0]
+        for text in block["text"]:
+            runs = runs_of(text.as_py(), pattern)
+            at = np.fromiter(map(number.__getitem__, runs), np.int64, len(runs))
+            size = sizes[at]
+            ends = np.cumsum(size)
+            found.append(ids[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())])
+            offsets.append(offsets[-1] + len(found[-1]))
+        return pa.table({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found), pa.int32()))})
+
+    used = dealt.applyInArrow(distinct_runs, "block long, run string")
+    known = used.join(run_ids(used.select("run").distinct(), pieces), "run").select("block", "run", "ids")
+    schema = StructType([StructField("doc_id", rows.schema["doc_id"].dataType), StructField("ids", ArrayType(IntegerType()))])
+    return dealt.cogroup(known.groupBy("block")).applyInArrow(look_up, schema)
 
 
 def decode(coded: DataFrame, model: str) -> DataFrame:

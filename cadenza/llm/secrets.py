@@ -66,7 +66,7 @@ def token_counts(values: DataFrame, ranks: DataFrame) -> DataFrame:
     """
     cut = lambda run: F.regexp_extract_all(run, F.lit(f".{{1,{LONGEST_RUN}}}"), F.lit(0))
     parted = values.select("value", F.explode(F.flatten(F.transform(F.regexp_extract_all("value", F.lit(SPLIT), F.lit(0)), cut))).alias("run"))
-    counted = merged(parted.select("run").distinct(), ranks).select("run", (F.size("cuts") - 1).alias("tokens"))
+    counted = merged(parted.select("run").distinct(), ranks.withColumn("id", F.col("rank"))).select("run", F.size("parts").alias("tokens"))
     return parted.join(counted, "run").groupBy("value").agg(F.sum("tokens").alias("tokens"))
 
 
