@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -63,24 +64,49 @@ def run_ids(runs: DataFrame, pieces: DataFrame) -> DataFrame:
     return merged(runs, pieces.where("token IS NOT NULL").select("token", "rank", "id")).select("run", F.flatten(F.transform("parts", ids)).alias("ids"))
 
 
+def packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of about BLOCK_BYTES: a hash that names it, and its rows, compressed."""
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
+            for batch in held:
+                stream.write_batch(batch)
+        data = sink.getvalue().to_pybytes()
+        return pa.record_batch({"block": pa.array([xxhash.xxh64_intdigest(data) >> 1], pa.int64()), "packed": pa.array([data], pa.binary())})
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            yield packed(held)
+            held, size = [], 0
+    if held:
+        yield packed(held)
+
+
+def unpacked(block: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(data.as_buffer()).read_all() for data in block["packed"])
+
+
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids) for every row of `docs`: the ids of its pieces, as the model's own encoder gives them.
 
-    The rows are dealt to blocks of about BLOCK_BYTES of text.  Each distinct run of characters is
-    encoded once for all blocks, and a block looks its texts up in the runs that it holds, so that
-    no place of a word is ever shuffled.  A run of over LONGEST_RUN characters is merged in parts, so
+    Neighbouring rows travel in compressed blocks of about BLOCK_BYTES.  Each distinct run of
+    characters is encoded once for all blocks, and a block looks its texts up in the runs that it
+    holds, so that no place of a word is ever shuffled.  A run of over LONGEST_RUN characters is merged in parts, so
     its ids may differ there, though not what they decode to.  A null or empty text has no ids.  Rows
     that repeat an id each give one; other columns are ignored.
     """
     pieces = piece_table(docs.sparkSession, model).cache()
     pattern = splitter(r.token for r in pieces.where("token IS NOT NULL").select("token").collect())
     rows = docs.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
-    blocks = (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BLOCK_BYTES + 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).groupBy("block")
+    dealt = rows.mapInArrow(packed_blocks, "block long, packed binary").groupBy("block")
 
     def distinct_runs(block: pa.Table) -> pa.Table:
         runs = set()
-        for text in block["text"]:
+        for text in unpacked(block)["text"]:
             runs.update(runs_of(text.as_py(), pattern))
         return pa.table({"block": pa.repeat(block["block"][0], len(runs)), "run": pa.array(runs, pa.string())})
 
@@ -88,15 +114,15 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         number = {run: k for k, run in enumerate(known["run"].to_pylist())}
         sizes = pc.list_value_length(known["ids"]).to_numpy().astype(np.int64)
         starts, ids = np.cumsum(sizes) - sizes, pc.list_flatten(known["ids"]).to_numpy()
-        found, offsets = [], [0]
-        for text in block["text"]:
+        held, found, offsets = unpacked(block), [], [0]
+        for text in held["text"]:
             runs = runs_of(text.as_py(), pattern)
             at = np.fromiter(map(number.__getitem__, runs), np.int64, len(runs))
             size = sizes[at]
             ends = np.cumsum(size)
             found.append(ids[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())])
             offsets.append(offsets[-1] + len(found[-1]))
-        return pa.table({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found), pa.int32()))})
+        return pa.table({"doc_id": held["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found), pa.int32()))})
 
     used = dealt.applyInArrow(distinct_runs, "block long, run string")
     known = used.join(run_ids(used.select("run").distinct(), pieces), "run").select("block", "run", "ids")

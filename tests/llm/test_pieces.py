@@ -22,3 +22,4 @@ def test_repeated_ids_and_empty_tables(documents):
     path = tokenizer_file("piece_bpe_32k.model")
     assert sorted(len(r.ids) for r in pieces.encode(documents([(1, "a"), (1, "a"), (None, "a b")]), path).collect()) == [1, 1, 2]
     assert pieces.encode(documents([]), path).count() == 0
+    assert [r.ids for r in pieces.encode(documents([None, ""]), path).collect()] == [[], []]
