@@ -64,8 +64,8 @@ def run_ids(runs: DataFrame, pieces: DataFrame) -> DataFrame:
     return merged(runs, pieces.where("token IS NOT NULL").select("token", "rank", "id")).select("run", F.flatten(F.transform("parts", ids)).alias("ids"))
 
 
-def packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of about BLOCK_BYTES: a hash that names it, and its rows, compressed."""
+def packed_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """One row for each block of about `block_bytes`: a hash that names it, and its rows, compressed."""
 
     def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
@@ -79,7 +79,7 @@ def packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= BLOCK_BYTES:
+        if size >= block_bytes:
             yield packed(held)
             held, size = [], 0
     if held:
