@@ -17,7 +17,7 @@ from cadenza.session import checkpointed
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS, HEX = r"AKIA[A-Z0-9]{16,}", r"[0-9a-f]{24,}"
-#: Strings that may be random: long, without blanks, with both letters and digits.
+#: Strings that may be random: long and without blanks. Marks alone are drawn lines.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Identifiers and digests that are no secrets: UUIDs, and what follows the name of a digest or revision.
 IDENTIFIER = r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
@@ -46,8 +46,7 @@ def candidates(text: Column, known: Column) -> Column:
 
     def open_question(m: Column) -> Column:
         before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
-        mixed = m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]")
-        return mixed & ~m["value"].rlike(IDENTIFIER) & ~before.rlike(DIGEST_NAMED) & ~F.exists(known, lambda s: spans.overlap(m, s))
+        return m["value"].rlike("[A-Za-z0-9]") & ~m["value"].rlike(IDENTIFIER) & ~before.rlike(DIGEST_NAMED) & ~F.exists(known, lambda s: spans.overlap(m, s))
 
     return F.filter(spans.matches(text, CANDIDATE), open_question)
 

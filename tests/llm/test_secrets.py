@@ -45,6 +45,15 @@ def test_known_formats_and_random_strings(documents, ranks_file):
     assert secrets.find_secrets(documents([]), ranks_file).count() == 0
 
 
+def test_random_strings_of_letters_alone(documents, ranks_file):
+    # made-up secrets; the last texts hold none
+    rng = random.Random(5)
+    noise = ["".join(rng.choices(string.ascii_letters, k=k)) for k in (20, 32, 40, 64) for _ in range(20)]
+    plain = ["internationalization", "thequickbrownfoxjumpsoverthelazydog", "+---+---+---+---+---+---+", f"digest: {noise[-1]}"]
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secrets.find_secrets(documents([*(f"key {n}." for n in noise), *plain]), ranks_file).collect()}
+    assert [found[i] for i in range(1, len(found) + 1)] == [*([(3, 4, 4 + len(n))] for n in noise), *([] for _ in plain)]
+
+
 def test_token_counts_equal_those_of_the_tokenizer(spark, ranks_file):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(ranks_file, "rb"))}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
