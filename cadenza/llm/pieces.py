@@ -11,7 +11,7 @@ import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from cadenza.llm.merges import LONGEST_RUN, merged
@@ -131,15 +131,30 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
 
 
 def decode(coded: DataFrame, model: str) -> DataFrame:
-    """(doc_id, text) for rows of (doc_id, ids) with distinct doc_id: what the pieces stand for."""
-    pieces = piece_table(coded.sparkSession, model).select("id", "bytes")
-    found = coded.select("doc_id", F.posexplode_outer("ids").alias("place", "id")).join(F.broadcast(pieces), "id", "left")
-    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "bytes"))), lambda p: p["bytes"]), "")
-    text = F.decode(F.unhex(joined), "UTF-8")
-    return found.groupBy("doc_id").agg(F.regexp_replace(text, "^ ", "").alias("text"))
+    """(doc_id, ids, text) for every row of (doc_id, ids): what the pieces stand for.
+
+    Each row meets the piece table where it is, so rows that repeat an id stay apart.  Null or no ids give an
+    empty text; ids that stand for no text are left out.
+    """
+    known = {r.id: bytes.fromhex(r.bytes) for r in piece_table(coded.sparkSession, model).select("id", "bytes").collect()}
+    stands_for = [known.get(i, b"") for i in range(max(known) + 1)]  # as large as the vocabulary, whatever the input
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.array(stands_for, object)
+        for batch in batches:
+            texts = []
+            for ids in batch["ids"]:
+                found = ids.values.drop_null().to_numpy() if ids.is_valid else np.empty(0, np.int32)
+                found = found[(found >= 0) & (found < len(table))]
+                texts.append(b"".join(table[found]).decode("utf-8", "replace").removeprefix(" "))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
+
+    rows = coded.select("doc_id", "ids")
+    return rows.mapInArrow(look_up, StructType([*rows.schema.fields, StructField("text", StringType())]))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The piece ids of every document."""
-    coded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file("piece_bpe_32k.model"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+    """The piece ids of every document, and the SHA-256 of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    coded = decode(encode(spark.read.parquet(f"{data_dir}/documents.parquet"), model), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("text_sha256"))

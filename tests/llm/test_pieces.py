@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 from sentencepiece import SentencePieceProcessor
@@ -23,3 +24,13 @@ def test_repeated_ids_and_empty_tables(documents):
     assert sorted(len(r.ids) for r in pieces.encode(documents([(1, "a"), (1, "a"), (None, "a b")]), path).collect()) == [1, 1, 2]
     assert pieces.encode(documents([]), path).count() == 0
     assert [r.ids for r in pieces.encode(documents([None, ""]), path).collect()] == [[], []]
+
+
+def test_rows_with_one_id_are_decoded_apart(documents, spark, tmp_path):
+    rows = [(1, "the first text"), (1, "another  é"), (1, "another  é"), (None, None), (None, "x")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    path = tokenizer_file("piece_bpe_32k.model")
+    coded = pieces.encode(spark.read.parquet(f"{tmp_path}/documents.parquet"), path)
+    assert sorted(((r.doc_id, r.text) for r in pieces.decode(coded, path).collect()), key=str) == sorted(((i, t or "") for i, t in rows), key=str)
+    found = pieces.encoded_documents(spark, str(tmp_path)).collect()
+    assert sorted(r.text_sha256 for r in found) == sorted(hashlib.sha256((t or "").encode()).hexdigest() for _, t in rows)
