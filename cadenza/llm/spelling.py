@@ -20,8 +20,8 @@ from cadenza.session import checkpointed
 MIN_LETTERS, MIN_COUNT, TIMES = 7, 2, 10
 #: Letters whose counts order the trie, level by level; all other letters share the last level.
 GROUPS = ("e", "t", "o", "i", "n", "a", "s", "r", "h", "l", "d", "c", "u", "m", "p", "g", "bfvw")
-#: Most words in one subtree, and most (word, node) pairs or letters looked at in one step.
-TREE_SIZE, STEP = 1 << 15, 1 << 19
+#: Most words in one subtree and in one leaf, and most (word, node) pairs or letters looked at in one step.
+TREE_SIZE, LEAF_SIZE, STEP = 1 << 15, 16, 1 << 19
 
 LEVEL = np.full(256, len(GROUPS), np.uint8)
 for _level, _letters in enumerate(GROUPS):
@@ -51,6 +51,15 @@ class Letters:
         self.sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    def halves(self, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of each word's first and last `size` letters."""
+        powers = np.cumprod(np.full(self.sizes.max(initial=1), 0x9E3779B97F4A7C15, np.uint64))
+        at = np.arange(len(self.all)) - np.repeat(self.starts, self.sizes)
+        from_end = np.repeat(self.sizes, self.sizes) - 1 - at
+        ends = self.starts + self.sizes
+        heads, tails = (np.r_[np.uint64(0), np.cumsum((self.all + np.uint64(1)) * powers[k])] for k in (at, from_end))
+        return heads[self.starts + size] - heads[self.starts], tails[ends] - tails[ends - size]
+
     def counts(self) -> np.ndarray:
         """How many letters of each level a word has, one row a word."""
         levels = len(GROUPS) + 1
@@ -74,62 +83,66 @@ def one_edit(a: Letters, i: np.ndarray, b: Letters, j: np.ndarray) -> np.ndarray
 
 
 class Trie:
-    """Words in a trie whose levels are the counts of successive letter groups."""
+    """Equally long words in a trie whose levels are the counts of successive letter groups.
+
+    A node with few words is a leaf.
+    """
 
     def __init__(self, words: np.ndarray, n: np.ndarray) -> None:
-        self.words, self.n = words, n
-        letters = Letters(words.tolist())
-        counts = letters.counts()
+        self.letters = Letters(words.tolist())
+        counts = self.letters.counts()
         self.base = int(counts.max()) + 3
         order = np.lexsort(counts.T[::-1])
-        self.letters, self.order = letters, order
-        counts = counts[order]
+        self.words, self.n, self.order, counts = words, n, order, counts[order]
+        # one letter replaced or inserted leaves the first or the last half of the shorter word as it is
+        sizes = self.letters.sizes
+        self.heads, self.tails = map(np.stack, zip(self.letters.halves(sizes // 2), self.letters.halves((sizes - 1) // 2)))
         node = np.zeros(len(words), np.int64)
         self.levels = []
         for level in range(counts.shape[1]):
-            keys, node = np.unique(node * self.base + counts[:, level] + 1, return_inverse=True)
-            self.levels.append(keys)
-        self.first = np.searchsorted(node, np.arange(node[-1] + 2))
+            keys, first, node = np.unique(node * self.base + counts[:, level] + 1, return_index=True, return_inverse=True)
+            self.levels.append((keys, np.r_[first, len(words)]))
 
-    def search(self, asked: Letters, surplus: np.ndarray, deficit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (asked word, word here) one edit apart.
+    def search(self, asked: Letters, longer: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (asked word, word here) one edit apart; `longer` says whether words here have a letter more.
 
         Depth first: at each level a word follows its own count, or spends its surplus on one letter
         more or its deficit on one letter less.  What arrives at a leaf is compared letter by letter.
         """
-        counts = asked.counts()
-        begin = np.arange(len(counts))
-        stack = [(0, begin, np.zeros_like(begin), surplus, deficit)]
+        counts, halves = asked.counts(), asked.halves(asked.sizes // 2)
+        begin, one = np.arange(len(counts)), np.ones(len(counts), np.int64)
+        stack = [(0, begin, np.zeros_like(begin), one, one - longer)]
         while stack:
             level, word, node, more, less = stack.pop()
             if len(word) > STEP:
                 stack += [(level, *(x[k : k + STEP] for x in (word, node, more, less))) for k in range(0, len(word), STEP)]
                 continue
-            if level == len(self.levels):
-                yield from self._verified(asked, word, node)
-                continue
-            keys, found = self.levels[level], []
+            (keys, first), found = self.levels[level], []
             for change, may in ((0, None), (1, more > 0), (-1, less > 0)):
                 own = slice(None) if may is None else np.flatnonzero(may)
                 key = node[own] * self.base + np.minimum(counts[word[own], level] + change, self.base - 2) + 1
                 child = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
                 there = np.flatnonzero(keys[child] == key)
                 found.append((word[own][there], child[there], more[own][there] - (change == 1), less[own][there] - (change == -1)))
-            joined = tuple(map(np.concatenate, zip(*found)))
-            if len(joined[0]):
-                stack.append((level + 1, *joined))
-
-    def _verified(self, asked: Letters, word: np.ndarray, leaf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        sizes = self.first[leaf + 1] - self.first[leaf]
-        cost = np.cumsum(sizes * asked.sizes[word])
-        for part in np.split(np.arange(len(word)), np.flatnonzero(np.diff(cost // STEP)) + 1):
-            if not len(part):
-                continue
+            word, node, more, less = map(np.concatenate, zip(*found))
+            leaf = (first[node + 1] - first[node] <= LEAF_SIZE) | (level + 1 == len(self.levels))
+            yield from self._verified(asked, halves, longer, word[leaf], first[node[leaf]], first[node[leaf] + 1])
+            if not leaf.all():
+                stack.append((level + 1, *(x[~leaf] for x in (word, node, more, less))))
+
+    def _verified(self, asked: Letters, halves: tuple, longer: np.ndarray, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sizes = high - low
+        for part in np.split(np.arange(len(word)), np.flatnonzero(np.diff(np.cumsum(sizes) // STEP)) + 1):
             i = np.repeat(word[part], sizes[part])
             step = np.arange(len(i)) - np.repeat(np.cumsum(sizes[part]) - sizes[part], sizes[part])
-            j = self.order[np.repeat(self.first[leaf[part]], sizes[part]) + step]
-            near = one_edit(asked, i, self.letters, j)
-            yield i[near], j[near]
+            j = self.order[np.repeat(low[part], sizes[part]) + step]
+            half = longer[i].astype(np.int64)
+            likely = (halves[0][i] == self.heads[half, j]) | (halves[1][i] == self.tails[half, j])
+            i, j = i[likely], j[likely]
+            for some in np.split(np.arange(len(i)), np.flatnonzero(np.diff(np.cumsum(asked.sizes[i]) // STEP)) + 1):
+                if len(some):
+                    near = one_edit(asked, i[some], self.letters, j[some])
+                    yield i[some][near], j[some][near]
 
 
 def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,7 +161,7 @@ def _searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 trie = Trie(*(np.concatenate([p[c].to_numpy() for p in planted]) for c in ("word", "n")))
             words, n, longer = rows["word"].to_numpy(), rows["n"].to_numpy(), rows["longer"].to_numpy(bool)
             alone = ~rows["own"].to_numpy(bool)  # two words of one cell ask for each other, others meet once
-            for i, j in trie.search(Letters(words.tolist()), np.ones(len(rows), np.int64), (~longer).astype(np.int64)):
+            for i, j in trie.search(Letters(words.tolist()), longer):
                 back = alone[i]
                 yield pd.DataFrame({
                     "word": np.concatenate([words[i], trie.words[j[back]]]), "near": np.concatenate([trie.words[j], words[i[back]]]),
