@@ -26,6 +26,11 @@ def parse_timestamp(col: Column) -> Column:
     return F.upper(col).try_cast("timestamp_ntz")
 
 
+def parse_offset_time(col: Column) -> Column:
+    """Instant from text like '2019-02-01T10:00:00-08:00'; any other text gives NULL."""
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"), col.try_cast("timestamp"))
+
+
 def parse_utc_timestamp(col: Column) -> Column:
     """Instant from ISO text with a date, a time and a UTC offset; other text fails the job,
     whatever the session's ANSI setting."""

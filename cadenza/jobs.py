@@ -23,10 +23,12 @@ from cadenza.operators.profile import describe_text, describe_times, table_shape
 from cadenza.operators.rows import drop_null_rows, filter_equals, head_rows, rows_with_nulls
 from cadenza.plans import artists as ar
 from cadenza.plans import awards as aw
+from cadenza.plans import credits as cr
 from cadenza.plans import merge as mg
 from cadenza.plans import profiles as pf
 from cadenza.plans import publish as pb
 from cadenza.plans import reports as rp
+from cadenza.plans import snapshots as sn
 from cadenza.plans import tracks as tr
 from cadenza.sources import responses as rs
 from cadenza.sources.csv import read_csv, write_csv
@@ -107,6 +109,10 @@ def track_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.track_popularity(_tracks(spark, data_dir))
 
 
+def track_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.track_row_fates(_tracks(spark, data_dir))
+
+
 def popularity_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.popularity_category_counts(clean_tracks(spark, data_dir))
 
@@ -246,6 +252,11 @@ def clean_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.clean_artists(_flat(spark, data_dir))
 
 
+def latest_artist_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which artists' clean records each day's responses added, changed or removed."""
+    return sn.snapshot_changes(sn.with_arrival(_details(spark, data_dir)))
+
+
 def parsed_detail_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.parsed_details(_details(spark, data_dir))
 
@@ -341,6 +352,14 @@ def artist_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mg.artist_match_rates(*_clean_inputs(spark, data_dir))
 
 
+def artist_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cr.artist_scorecard(*_clean_inputs(spark, data_dir))
+
+
+def near_match_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cr.near_match_artists(*_clean_inputs(spark, data_dir))
+
+
 def merge_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = mg.stage_inputs(spark, *_clean_inputs(spark, data_dir), ss.work_path(spark, "merge", ss.new_run_id()))
     return mg.merge_row_counts(spark, *staged)

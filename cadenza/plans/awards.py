@@ -6,12 +6,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cadenza.functions.dates import parse_offset_time
 from cadenza.functions.nulls import nulls_from_tokens
 from cadenza.functions.text import lowercase_text
 from cadenza.operators.profile import column_info
 from cadenza.operators.rows import drop_null_rows, rows_with_nulls
 from cadenza.sources.csv import read_csv
+from cadenza.sources.headed_csv import read_by_header
 from cadenza.sources.jdbc import read_whole_table, replace_table
 from cadenza.sources.tables import NOMINATIONS_SCHEMA
 
@@ -91,3 +94,19 @@ def credited_workers(nominations: DataFrame) -> DataFrame:
     pairs = F.array_distinct(F.transform(F.filter(items, lambda item: strip(item) != ""), pair))
     kept = ["year", "title", "category", "nominee", "artist", "winner"]
     return rows.select(*kept, F.explode(pairs).alias("p")).select(*kept, "p.worker", "p.role")
+
+
+def load_award_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """Nominations from award CSV files whose columns come in any order, with times as UTC instants.
+
+    Files that lack a column go to `quarantine`/files with the names they lack, and rows with an
+    unreadable time, year or winner to `quarantine`/rows.  Fails if the folder has no CSV file.
+    """
+    times = {c: parse_offset_time(F.col(c)) for c in ("published_at", "updated_at")}
+    schema = T.StructType([T.StructField(f.name, T.TimestampType() if f.name in times else f.dataType) for f in NOMINATIONS_SCHEMA])
+    intake = read_by_header(spark, folder, schema, times)
+    intake.rejected_files.write.mode("overwrite").json(f"{quarantine}/files")
+    intake.unreadable_rows.write.mode("overwrite").json(f"{quarantine}/rows")
+    for row in intake.rejected_files.collect():
+        log.warning("rejected %s: lacks %s", row["source_file"], ", ".join(row["missing"]))
+    return intake.rows

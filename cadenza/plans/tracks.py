@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.labels import POPULARITY_LABELS, POPULARITY_TITLE_LABELS, bin_label
@@ -79,3 +81,23 @@ def case_only_track_ids(tracks: DataFrame) -> DataFrame:
         F.count_distinct(KEY).cast("int").alias("spellings"), F.count(F.lit(1)).alias("rows")
     )
     return grouped.filter(F.col("spellings") >= 2)
+
+
+def track_row_fates(tracks: DataFrame) -> DataFrame:
+    """What clean_tracks does with every raw row: (row_no, fate, clean_track_id).
+
+    fate is the first that applies: 'missing value', 'exact repeat' of an earlier row, 'out of range'
+    (the group's mean popularity has no band), 'kept' (the row whose values the clean track takes) or
+    'merged' into that track.  clean_track_id is null for rows that no track comes from.
+    """
+    firsts = distinct_keep_first(null_free_tracks(tracks), ORDER).select(ORDER, F.lower(KEY).alias("id"), "popularity")
+    groups = firsts.groupBy("id").agg(F.min(ORDER).alias("kept"), F.avg("popularity").alias("mean"))
+    known = F.col("label").isNotNull()
+    grouped = (
+        firsts.join(groups.select("id", "kept", bin_label(F.col("mean"), labels=POPULARITY_LABELS).alias("label")), "id")
+        .select(ORDER, F.when(~known, "out of range").when(F.col(ORDER) == F.col("kept"), "kept").otherwise("merged").alias("fate"), F.when(known, F.col("id")).alias("clean_track_id"))
+    )
+    rows = tracks_null_tokens(tracks)
+    complete = reduce(Column.__and__, (F.col(f"`{c}`").isNotNull() for c in rows.columns))
+    dropped = F.when(complete, "exact repeat").otherwise("missing value")
+    return rows.select(ORDER, dropped.alias("dropped")).join(grouped, ORDER, "left").select(ORDER, F.coalesce("fate", "dropped").alias("fate"), "clean_track_id")
