@@ -1,0 +1,71 @@
+"""A table in a shared folder that keeps the newest version of every key, written batch by batch.
+
+Batches add their versions to the current generation.  After some batches, all versions are folded
+into a snapshot with one version a key, which begins the next generation:
+
+    <folder>/<generation>/snapshot/            newest versions up to that batch; none in the first
+    <folder>/<generation>/batches/<batch>/     versions written since
+
+A snapshot counts from the moment its success mark exists, which Spark writes last.  So readers see
+the old generation or the new one, never a mixture, and a fold that stopped half-way is done again.
+Old generations stay until their owner removes them.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FIRST = "start"
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """What lies in a folder of any file system that Spark reads; nothing if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+
+class UpsertTable:
+    """Versions (key, order, ...): per key the one with the greatest order counts; `order` may be a struct.
+
+    One writer at a time.  Writing a batch again replaces it, and its versions may come back after a
+    fold without harm.  `fold_every` bounds how many batches a reader meets.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, order: str, fold_every: int = 16) -> None:
+        self.spark, self.folder, self.key, self.order, self.fold_every = spark, folder.rstrip("/"), key, order, fold_every
+
+    def generation(self) -> str:
+        """The newest generation whose snapshot is complete."""
+        folded = [name for name in _names(self.spark, self.folder) if name != FIRST]
+        return next((g for g in reversed(folded) if "_SUCCESS" in _names(self.spark, f"{self.folder}/{g}/snapshot")), FIRST)
+
+    def _parts(self) -> list[str]:
+        base = f"{self.folder}/{self.generation()}"
+        batches = [f"{base}/batches/{b}" for b in _names(self.spark, f"{base}/batches")]
+        complete = [b for b in batches if "_SUCCESS" in _names(self.spark, b)]
+        return complete if base.endswith(f"/{FIRST}") else [f"{base}/snapshot", *complete]
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """One version a key."""
+        row = F.max_by(F.struct(*versions.columns), F.col(self.order)).alias("v")
+        return versions.groupBy(F.col(self.key).alias("_key")).agg(row).select("v.*")
+
+    def read(self) -> DataFrame | None:
+        """The newest version of every key, or None before the first batch."""
+        parts = [self.spark.read.parquet(p) for p in self._parts()]
+        return self.newest(reduce(DataFrame.unionByName, parts)) if parts else None
+
+    def write(self, versions: DataFrame, batch_id: int) -> None:
+        """Add a batch; fold the generation when it has `fold_every` of them."""
+        generation = f"{self.folder}/{self.generation()}"
+        self.newest(versions).write.mode("overwrite").parquet(f"{generation}/batches/{batch_id:012d}")
+        if len(_names(self.spark, f"{generation}/batches")) >= self.fold_every:
+            self.fold(batch_id)
+
+    def fold(self, batch_id: int) -> None:
+        """Begin a generation with a snapshot of everything up to this batch."""
+        self.read().write.mode("overwrite").parquet(f"{self.folder}/{batch_id:012d}/snapshot")

@@ -1,21 +1,19 @@
 """Keep the clean artists table current from detail responses as they land.
 
-Responses arrive as files in a landing folder.  A Structured Streaming query keeps, in its
-state store, the latest usable response per artist id (latest fetch time; ties go to the
-later row: later file, then later row in the file).  Each micro-batch emits the artists whose
-latest response changed, flattened and cleaned, and the sink writes them under a folder named
-for the batch id.  Re-running a batch overwrites its own folder, so a restart after a stop
-neither loses nor repeats responses; the checkpoint records what has been read.
-
-The current table is the newest emitted version of every artist, dropping artists whose
-latest response lacks an id or a name.
+Responses arrive as files in a landing folder, named in the order in which they land.  Each
+micro-batch keeps its latest usable response per artist id (latest fetch time; ties go to the
+later row: later file, then later row in the file), flattened and cleaned, and adds it to an
+upsert table.  The stream itself has no state: what is newest is settled in the table, so late
+responses and batches that run again do no harm, and the checkpoint only records what was read.
+
+The current table is the newest version of every artist, without artists whose latest response
+lacks an id or a name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +23,7 @@ from cadenza.functions.nulls import nulls_from_tokens
 from cadenza.functions.text import lowercase_text, text_columns
 from cadenza.sources.responses import ARTIST_COLUMNS, OK_STATUS, detail_record
 from cadenza.sources.tables import ARTIST_DETAILS_SCHEMA
+from cadenza.sources.upserts import UpsertTable
 
 
 def landed_details(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -37,14 +36,13 @@ def landed_details(spark: SparkSession, landing_dir: str, pattern: str = "*.parq
     return raw.select(
         "id", "status", "fetched_at", "body",
         F.struct(
-            F.col("fetched_at"), F.col("_metadata.file_modification_time").alias("file_time"),
-            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
+            F.col("fetched_at"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
         ).alias("arrival"),
     )
 
 
 def latest_per_artist(landed: DataFrame) -> DataFrame:
-    """Stateful aggregate: per body id, the latest usable response seen so far."""
+    """Per body id, the latest of the usable responses."""
     usable = landed.filter((F.col("status") == OK_STATUS) & is_json_object(F.col("body")))
     keyed = usable.withColumn("artist_key", parse_detail_body(F.col("body")).getField("id"))
     return keyed.groupBy("artist_key").agg(
@@ -67,16 +65,17 @@ def clean_artists_keyed(flat_with_key: DataFrame) -> DataFrame:
     return rows.select("artist_key", "arrival", "present", *ARTIST_COLUMNS)
 
 
+def artist_versions(spark: SparkSession, table_dir: str) -> UpsertTable:
+    return UpsertTable(spark, table_dir, key="artist_key", order="arrival")
+
+
 def upsert_sink(table_dir: str):
-    """foreachBatch function writing each batch's changed artists to their own folder."""
+    """foreachBatch function that adds each batch's latest artist records to the table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_artists_keyed(
-            batch.select("artist_key", "arrival", "latest.fetched_at", "latest.body").select(
-                "artist_key", "arrival", *detail_record()
-            )
-        )
-        cleaned.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        latest = latest_per_artist(batch).select("artist_key", "arrival", "latest.*")
+        versions = clean_artists_keyed(latest.select("artist_key", "arrival", *detail_record()))
+        artist_versions(batch.sparkSession, table_dir).write(versions, batch_id)
 
     return write
 
@@ -92,26 +91,18 @@ def start_artist_stream(
 ) -> StreamingQuery:
     """Start (or resume) the upsert stream.  available_now processes what has landed and stops;
     otherwise the query keeps running on a processing-time trigger."""
-    latest = latest_per_artist(landed_details(spark, landing_dir, pattern, files_per_batch))
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert_sink(table_dir))
-    )
+    landed = landed_details(spark, landing_dir, pattern, files_per_batch)
+    writer = landed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert_sink(table_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def current_artists(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean artists table as of the last completed batch: one row per artist id."""
-    try:
-        versions = spark.read.parquet(table_dir)
-    except AnalysisException:  # no batch has completed yet
+    newest = artist_versions(spark, table_dir).read()
+    if newest is None:  # no batch has completed yet
         return spark.createDataFrame([], clean_artists_schema())
-    newest = versions.groupBy("artist_key").agg(
-        F.max_by(F.struct(*ARTIST_COLUMNS, "present"), F.col("arrival")).alias("v"), F.max("arrival").alias("arrival")
-    )
-    rows = newest.select("v.*", "arrival").filter(F.col("present"))
+    rows = newest.filter(F.col("present"))
     # ids that differ only in letter case clean to the same artist_id: the latest one wins
     one = rows.groupBy("artist_id").agg(F.max_by(F.struct(*ARTIST_COLUMNS), F.col("arrival")).alias("v"))
     return one.select("v.*")

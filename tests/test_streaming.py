@@ -72,3 +72,14 @@ def test_stream_matches_brute_force_and_batching(spark, data_root, tmp_path):
     assert incremental.groupBy("artist_id").count().filter(F.col("count") > 1).count() == 0
     usable = details.filter((F.col("status") == 200) & is_json_object(F.col("body"))).count()
     assert 0 < incremental.count() <= usable
+
+
+def test_of_equal_fetch_times_the_later_file_counts_whenever_it_was_written(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    landing, at = str(tmp_path / "landing"), dt.datetime(2025, 1, 6)
+    for i, name in enumerate(["first", "second"]):  # made-up responses for one artist
+        _land([("x", 200, at, json.dumps({"id": "x", "name": name}))], ["id", "status", "fetched_at", "body"], landing, f"part{i}")
+    os.utime(f"{landing}/part1.parquet", (1_000_000_000,) * 2)  # parts written in parallel end in any order
+    assert [r.name for r in _run(spark, landing, str(tmp_path / "stream")).collect()] == ["second"]
