@@ -366,7 +366,8 @@ def merge_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_prune_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mg.merge_prune_report(*_clean_inputs(spark, data_dir))
+    staged = mg.stage_inputs(spark, *_clean_inputs(spark, data_dir), ss.work_path(spark, "merge", ss.new_run_id()))
+    return mg.merge_prune_report(*staged)
 
 
 def _publish(spark: SparkSession, merged: DataFrame, run_id: str) -> DataFrame:
