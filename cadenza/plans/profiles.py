@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.aggregate import top_k
 from cadenza.operators.distributions import box_stats, density_curve, histogram, outlier_rows, to_long
-from cadenza.operators.profile import correlation_matrix, describe_numeric, describe_text
+from cadenza.operators.correlation import correlation_matrix
+from cadenza.operators.profile import describe_numeric, describe_text
 from cadenza.operators.quantiles import approx_quantiles, exact_quantiles
 from cadenza.sources.tables import TRACK_NUMERIC, TRACK_TEXT
 

@@ -14,7 +14,7 @@ from cadenza.operators import duplicates as dup
 from cadenza.operators.aggregate import first_by_order, token_counts
 from cadenza.operators.columns import prune_sparse_columns
 from cadenza.operators.distributions import box_stats, histogram, to_long
-from cadenza.operators.profile import correlation_matrix
+from cadenza.operators.correlation import correlation_matrix
 from cadenza.operators.quantiles import exact_quantiles
 
 
