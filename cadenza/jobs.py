@@ -7,6 +7,7 @@ folder (spark.checkpoint.dir); jobs that write a database use spark.cadenza.jdbc
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from cadenza.sources.tables import (
     ARTIST_DETAILS, NOMINATIONS, RAW_TABLES, SEARCH_PAGES, TRACKS, TRACKS_SCHEMA, read_table, stored_table, table_path,
 )
 from cadenza.functions.nulls import nulls_from_tokens
+from cadenza.streaming.artist_details import current_artists, start_artist_stream
+from cadenza.streaming.response_profile import daily_profile, start_profile_stream
 
 log = logging.getLogger(__name__)
 
@@ -194,6 +197,13 @@ def null_award_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return aw.null_award_rows(_nominations(spark, data_dir))
 
 
+def duplicated_award_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every copy of complete nominations that repeat; times are equal if they name the same instant."""
+    rows = aw.nominations_null_tokens(_nominations(spark, data_dir))
+    utc = {c: parse_utc_timestamp(F.col(c)) for c in ("published_at", "updated_at")}
+    return dup.duplicated_rows(drop_null_rows(rows.withColumns(utc)), name="copies")
+
+
 def award_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = aw.complete_nominations(_nominations(spark, data_dir))
     return rows.groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
@@ -257,6 +267,16 @@ def latest_artist_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame
     return sn.snapshot_changes(sn.with_arrival(_details(spark, data_dir)))
 
 
+def duplicated_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every copy of extracted artist rows that repeat, as when two search pages list an artist."""
+    return dup.duplicated_rows(ar.extracted_artists(_flat(spark, data_dir)), name="copies")
+
+
+def check_artist_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Begin and end dates that aren't full dates, and ends before the beginning."""
+    return ar.artist_date_problems(_flat(spark, data_dir))
+
+
 def parsed_detail_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.parsed_details(_details(spark, data_dir))
 
@@ -481,6 +501,7 @@ def profile_awards(spark: SparkSession, data_dir: str) -> DataFrame:
         ("columns", column_info_of(tokens, NOMINATIONS).drop("table_name"), "column_name"),
         ("rows_with_nulls", rows_with_nulls(tokens).agg(F.count(F.lit(1)).alias("rows")), None),
         ("duplicates", dup.duplicate_count(tokens), None),
+        ("duplicated_rows", _rows_as_json(duplicated_award_rows(spark, data_dir), "nominee"), "nominee"),
         ("times_utc", describe_award_times(spark, data_dir), "column_name"),
         ("text", describe_text(complete, select_by_type(complete, "text").columns), "column_name"),
         ("year", pf.award_year_stats(years), None),
@@ -504,6 +525,8 @@ def profile_artists(spark: SparkSession, data_dir: str) -> DataFrame:
         ("types", census, "data_type"),
         ("columns", column_info_of(extracted, "artists").drop("table_name"), "column_name"),
         ("duplicates", dup.duplicate_count(extracted), None),
+        ("duplicated_rows", _rows_as_json(dup.duplicated_rows(extracted, name="copies"), "artist_id"), "artist_id"),
+        ("date_problems", ar.artist_date_problems(flat).withColumn("item", F.concat_ws("#", "artist_id", "column_name")).drop("artist_id", "column_name"), "item"),
         ("distinct", extracted.agg(*[F.count_distinct(c).alias(c) for c in ("type", "country", "begin_area")]), None),
         ("text", describe_text(extracted, select_by_type(extracted, "text").columns), "column_name"),
         ("times", describe_times(clean, ["begin_date", "end_date", "timestamp"]), "column_name"),
@@ -515,19 +538,26 @@ def profile_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streaming
-def stream_artist_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the artist upsert stream over the landed detail responses in data_dir (resuming
-    from its checkpoint) and return the current clean artists table."""
-    import hashlib
-
-    from cadenza.streaming.artist_details import current_artists, start_artist_stream
-
+def _landing(spark: SparkSession, data_dir: str, stream: str) -> tuple[str, str, str]:
+    """Where detail responses land, a pattern for their files, and the folder of what a stream has made of them."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = ss.work_path(spark, "streams", "artist_details", key)
     table = table_path(data_dir, ARTIST_DETAILS)
     single = [f.rstrip("/").rsplit("/", 1)[-1] for f in spark.read.parquet(table).inputFiles()] == [table.rsplit("/", 1)[-1]]
     # a stream reads folders only: for a table that is one file, the one around it
     source, pattern = (data_dir, f"{ARTIST_DETAILS}.parquet") if single else (table, "*")
-    query = start_artist_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern)
-    query.awaitTermination()
+    return source, pattern, ss.work_path(spark, "streams", stream, key)
+
+
+def stream_artist_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the artist upsert stream over the landed detail responses in data_dir (resuming
+    from its checkpoint) and return the current clean artists table."""
+    source, pattern, base = _landing(spark, data_dir, "artist_details")
+    start_artist_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern).awaitTermination()
     return current_artists(spark, f"{base}/table")
+
+
+def daily_response_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the detail responses that landed since the last run and return the figures of all days."""
+    source, pattern, base = _landing(spark, data_dir, "response_profile")
+    start_profile_stream(spark, source, f"{base}/table", f"{base}/checkpoint", pattern=pattern).awaitTermination()
+    return daily_profile(spark, f"{base}/table")

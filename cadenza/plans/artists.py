@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.dates import parse_partial_date
@@ -76,3 +76,23 @@ def clean_artists(flat: DataFrame) -> DataFrame:
         c: F.when(F.col(c) == F.lit("n/a"), F.lit("")).otherwise(F.col(c)) for c in text_columns(rows)
     })
     return rows.select(*ARTIST_COLUMNS)
+
+
+def artist_date_problems(flat: DataFrame) -> DataFrame:
+    """(artist_id, column_name, value, problem, cleaned) for begin and end dates that charts would misplace.
+
+    A full date is exactly yyyy-MM-dd and a real day.  problem is 'partial' for a real year or month,
+    'invalid' for other text, or 'before begin' for a full end date before the full begin date;
+    cleaned is the date that cleaning makes of the text.
+    """
+    rows = extracted_artists(flat).where("artist_id is not null").select("artist_id", "begin_date", "end_date")
+    full = lambda c: F.when(F.char_length(c) == 10, parse_partial_date(F.col(c)))
+
+    def entry(c: str, more: Column) -> Column:
+        cleaned = parse_partial_date(F.col(c))
+        problem = F.when(F.col(c).isNull(), None).when(cleaned.isNull(), "invalid").when(full(c).isNull(), "partial").otherwise(more)
+        return F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), problem.alias("problem"), cleaned.alias("cleaned"))
+
+    before = F.when(full("end_date") < full("begin_date"), "before begin")
+    entries = F.explode(F.array(entry("begin_date", F.lit(None).cast("string")), entry("end_date", before)))
+    return rows.select("artist_id", entries.alias("e")).select("artist_id", "e.*").where("problem is not null").distinct()

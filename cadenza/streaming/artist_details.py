@@ -2,8 +2,8 @@
 
 Responses arrive as files in a landing folder, named in the order in which they land.  Each
 micro-batch keeps its latest usable response per artist id (latest fetch time; ties go to the
-later row: later file, then later row in the file), flattened and cleaned, and adds it to an
-upsert table.  The stream itself has no state: what is newest is settled in the table, so late
+later row: later file, then later row in the file), flattened and cleaned, and adds it to a
+folded table.  The stream itself has no state: what is newest is settled in the table, so late
 responses and batches that run again do no harm, and the checkpoint only records what was read.
 
 The current table is the newest version of every artist, without artists whose latest response
@@ -23,7 +23,7 @@ from cadenza.functions.nulls import nulls_from_tokens
 from cadenza.functions.text import lowercase_text, text_columns
 from cadenza.sources.responses import ARTIST_COLUMNS, OK_STATUS, detail_record
 from cadenza.sources.tables import ARTIST_DETAILS_SCHEMA
-from cadenza.sources.upserts import UpsertTable
+from cadenza.sources.folded import FoldedTable, newest
 
 
 def landed_details(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -65,8 +65,8 @@ def clean_artists_keyed(flat_with_key: DataFrame) -> DataFrame:
     return rows.select("artist_key", "arrival", "present", *ARTIST_COLUMNS)
 
 
-def artist_versions(spark: SparkSession, table_dir: str) -> UpsertTable:
-    return UpsertTable(spark, table_dir, key="artist_key", order="arrival")
+def artist_versions(spark: SparkSession, table_dir: str) -> FoldedTable:
+    return FoldedTable(spark, table_dir, newest("artist_key", "arrival"))
 
 
 def upsert_sink(table_dir: str):
@@ -99,10 +99,10 @@ def start_artist_stream(
 
 def current_artists(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean artists table as of the last completed batch: one row per artist id."""
-    newest = artist_versions(spark, table_dir).read()
-    if newest is None:  # no batch has completed yet
+    latest = artist_versions(spark, table_dir).read()
+    if latest is None:  # no batch has completed yet
         return spark.createDataFrame([], clean_artists_schema())
-    rows = newest.filter(F.col("present"))
+    rows = latest.filter(F.col("present"))
     # ids that differ only in letter case clean to the same artist_id: the latest one wins
     one = rows.groupBy("artist_id").agg(F.max_by(F.struct(*ARTIST_COLUMNS), F.col("arrival")).alias("v"))
     return one.select("v.*")
