@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
@@ -62,7 +64,7 @@ def _searcher() -> tuple[ahocorasick.Automaton, dict[str, regex.Pattern]]:
     for piece, of in places.items():
         automaton.add_word(piece, (len(piece), of))
     automaton.make_automaton()
-    patterns = {n: regex.compile(rf"(?b)\b(?:{n}){{e<={edits_allowed(n)}}}\b") for n in NOTICES}
+    patterns = {n: regex.compile(rf"(?e)\b(?:{n}){{e<={edits_allowed(n)}}}\b") for n in NOTICES}
     return automaton, patterns
 
 
@@ -88,11 +90,12 @@ def fuzzy_notices(text: str) -> list[tuple[str, int, int, int]]:
         for low, high in own:
             for m in patterns[notice].finditer(text, low, high):
                 found.append((sum(m.fuzzy_counts) / len(notice), -len(notice), m.start(), m.end(), sum(m.fuzzy_counts), NOTICES[notice]))
-    kept: list[tuple[str, int, int, int]] = []
+    kept: list[tuple[int, int, int, str]] = []  # apart and in order, so only neighbours can overlap a new one
     for *_, start, end, edits, label in sorted(found):
-        if all(end <= a or b <= start for _, a, b, _ in kept):
-            kept.append((label, start, end, edits))
-    return sorted(kept, key=lambda k: k[1])
+        at = bisect_left(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+            kept.insert(at, (start, end, edits, label))
+    return [(label, start, end, edits) for start, end, edits, label in kept]
 
 
 def scan(text: str | None) -> dict:
@@ -100,16 +103,19 @@ def scan(text: str | None) -> dict:
     words = (text or "").encode("utf-8", "replace").lower().translate(BREAKS).split(b" ")
     words = [w for w in words if w]
     joined = b" " + b" ".join(words) + b" "
+    starts = list(accumulate((len(w) + 1 for w in words), initial=1))
     phrases = []
     for phrase, label in PHRASES.items():
         key = f" {phrase} ".encode()
         at = joined.find(key)
         while at >= 0:
-            phrases.append((label, joined.count(b" ", 0, at)))
+            phrases.append((label, bisect_left(starts, at + 1)))
             at = joined.find(key, at + 1)
     plain = joined.decode("utf-8", "replace")
+    ends = list(accumulate((len(w) + 1 for w in plain[1:-1].split(" ")), initial=0)) if len(plain) < len(joined) else [k - 1 for k in starts]
+    word_at = lambda place: bisect_left(ends, place) - 1
     notices = [
-        (label, plain.count(" ", 0, start) - 1, plain.count(" ", 0, end) - 1, edits, 1 - edits / max(1, end - start))
+        (label, word_at(start), word_at(end), edits, 1 - edits / max(1, end - start))
         for label, start, end, edits in fuzzy_notices(plain)
     ]
     return {"n_words": len(words), "phrases": sorted(phrases, key=lambda p: p[1]), "notices": notices}

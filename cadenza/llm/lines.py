@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.text import BLANKS, hash_pair, let, lower_ascii, whole
+from cadenza.llm.text import BLANKS, hash_pair, let, lower_ascii, unused, whole
 from cadenza.session import new_run_id, work_path
 
 #: A line counts from so many characters on, and goes if so many documents hold it.
@@ -70,6 +70,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     folder = work_path(spark, "lines", new_run_id())
     text = whole(text_col)
+    id_name, hash_name, own_hash, stay_name, gone_name = unused(docs, "_id", "_hash", "_text_hash", "_stay", "_gone")
     row = [F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash")]
     long_lines = F.filter(
         F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("place"), _key(line).alias("key"))),
@@ -89,17 +90,17 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     elsewhere = (F.col("line") == F.col("shared_line")) & F.coalesce(F.col("doc_id") < F.col("last"), F.col("last").isNotNull())
     stay = (
         lines.join(shared, elsewhere, "left_anti")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("place").alias("_stay"))
+        .groupBy(F.col("doc_id").alias(id_name), F.col("text_hash").alias(hash_name)).agg(F.collect_set("place").alias(stay_name))
     )
     split = F.split(text, "\n")
     own_long = F.transform(long_lines, lambda x: x["place"])
-    gone = F.array_except(own_long, F.coalesce("_stay", F.array().cast("array<int>")))
-    left = let(split, lambda s: F.transform(F.array_except(F.sequence(F.lit(0), F.size(s) - 1), F.col("_gone")), lambda i: F.get(s, i)))
+    gone = F.array_except(own_long, F.coalesce(stay_name, F.array().cast("array<int>")))
+    left = let(split, lambda s: F.transform(F.array_except(F.sequence(F.lit(0), F.size(s) - 1), F.col(gone_name)), lambda i: F.get(s, i)))
     return (
-        docs.withColumn("_text_hash", F.xxhash64(text))
-        .join(stay, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-        .withColumn("_gone", gone)
-        .withColumns({"n_lines": F.size(split).cast("long"), "n_dropped": F.size("_gone").cast("long"), text_col: F.array_join(left, "\n")})
+        docs.withColumn(own_hash, F.xxhash64(text))
+        .join(stay, F.col(id_col).eqNullSafe(F.col(id_name)) & (F.col(own_hash) == F.col(hash_name)), "left")
+        .withColumn(gone_name, gone)
+        .withColumns({"n_lines": F.size(split).cast("long"), "n_dropped": F.size(gone_name).cast("long"), text_col: F.array_join(left, "\n")})
         .select(*(c for c in docs.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import spans, trees
-from cadenza.llm.text import let, whole
+from cadenza.llm.text import let, unused, whole
 
 KINDS = ("email", "ip", "card", "phone")
 #: Strict formats.  Possessive quantifiers keep long runs from taking quadratic time or a deep stack.
@@ -22,7 +22,7 @@ STRICT = (
 #: Looser formats, which propose more than is personal.
 LOOSE = (
     r"[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]+)++",
-    r"(?<![0-9.])[0-9]{1,3}(?:[.,] ?[0-9]{1,3}){3}(?![0-9])",
+    r"(?<![0-9.])[0-9]{1,3}(?: ?(?:\[\.\]|\(\.\)|\[dot\]|\(dot\)) ?[0-9]{1,3}){3}(?![0-9])",
     r"(?<![0-9])[0-9]{4}(?:[ ._/-]{1,3}[0-9]{4}){3}(?![0-9])",
     r"(?<![0-9])\(?[0-9]{2,4}\)?[ ./-]{1,3}[0-9]{3,4}[ ./-]{1,2}[0-9]{3,4}(?![0-9])",
 )
@@ -105,16 +105,16 @@ def examples(seed: int = 11, count: int = EXAMPLES) -> list[tuple[str, int]]:
     in_fours = lambda s, by: by.join(s[i : i + 4] for i in range(0, 16, 4))
     phone = lambda: rng.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"{digits(3)}.{digits(3)}.{digits(4)}", f"0{digits(3)} {digits(3)} {digits(4)}"])
     address = lambda: f"{word()}{rng.choice([' (at) ', '[at]', ' [at] ', '(at)'])}{word()}{rng.choice(['.', ' (dot) ', '[dot]'])}{rng.choice(['com', 'org', 'net'])}"
-    network = lambda top: rng.choice([".", ", ", ","]).join(str(rng.randrange(top)) for _ in range(4))
+    network = lambda top: rng.choice(["[.]", "(.)", "[dot]", " [dot] ", "(dot)"]).join(str(rng.randrange(top)) for _ in range(4))
     personal = (
         lambda: f"{rng.choice(['call', 'phone', 'tel:', 'mobile', 'fax', 'contact us:', 'reach me at'])} {phone()}",
         lambda: f"{rng.choice(['mail', 'write to', 'contact', word()])} {address()}",
         lambda: f"{rng.choice(['card', 'credit card', 'paid by visa', 'my card:'])} {in_fours(card(), rng.choice(['.', '_', ' - ', '/']))}",
-        lambda: f"{rng.choice(['server', 'host', 'from ip', 'ip:'])} {'.'.join(str(rng.randrange(1, 255)) for _ in range(4))}",
+        lambda: f"{rng.choice(['server', 'host', 'from ip', 'ip:', word(), word()])} {network(256)}",
     )
     other = (
         lambda: f"{rng.choice(['order', 'invoice', 'isbn', 'serial', 'part no.', 'ref', word(), word()])} {phone()}",
-        lambda: f"{rng.choice(['section', 'total', 'version', word(), word()])} {network(rng.choice([30, 999]))}",
+        lambda: f"{rng.choice(['section', 'total', 'version'])} {network(rng.choice([30, 999]))}",
         lambda: f"{rng.choice(['serial', 'model', 'id', word()])} {in_fours(digits(16), rng.choice(['.', '_', ' - ', '/']))}",
         lambda: f"{rng.choice(['since', 'date', word()])} {digits(4)}-{digits(3)}-{digits(3)}",
     )
@@ -169,18 +169,20 @@ def find_private(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     judge = SpanJudge(docs.sparkSession)
     text = whole(text_col)
+    (name,) = unused(docs, "_found")
     found = let(text, lambda t: F.struct(strict_spans(t).alias("strict"), candidates(t).alias("loose")))
-    every = F.when(F.size("_found.loose") == 0, F.col("_found.strict")).otherwise(
-        F.array_sort(F.concat("_found.strict", judge.choose(F.col("_found.loose"), F.col("_found.strict"))))
+    every = F.when(F.size(f"{name}.loose") == 0, F.col(f"{name}.strict")).otherwise(
+        F.array_sort(F.concat(f"{name}.strict", judge.choose(F.col(f"{name}.loose"), F.col(f"{name}.strict"))))
     )
-    return docs.withColumn("_found", found).withColumns({"strict": F.col("_found.strict"), "private": every}).drop("_found")
+    return docs.withColumn(name, found).withColumns({"strict": F.col(f"{name}.strict"), "private": every}).drop(name)
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """`docs` with [email], [ip], [card] or [phone] in place of personal data; null texts stay null."""
-    found = find_private(docs.select("*", F.lit(0).alias("_")), text_col)
-    clean = spans.replaced(F.col(text_col), F.col("private"), [f"[{k}]" for k in KINDS])
-    return found.withColumn(text_col, clean).select(*docs.columns)
+    rest = F.struct(F.lit(0).alias("none"), *(F.col(c).alias(f"c{k}") for k, c in enumerate(docs.columns) if c != text_col))
+    found = find_private(docs.select(F.col(text_col).alias("text"), rest.alias("rest")))
+    clean = spans.replaced(F.col("text"), F.col("private"), [f"[{k}]" for k in KINDS])
+    return found.select(*((clean if c == text_col else F.col(f"rest.c{k}")).alias(c) for k, c in enumerate(docs.columns)))
 
 
 def private_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import connected_components
+from cadenza.llm.text import unused
 from cadenza.session import checkpointed
 
 BITS = 64
@@ -199,8 +200,9 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Rows that share an id stay or go together.  A row with a null id stays if no document with an
     id is in its group.
     """
-    first = near_duplicates(docs, id_col, text_col).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
+    (kept,) = unused(docs, "_kept")
+    first = near_duplicates(docs, id_col, text_col).where("doc_id <=> component_id").select(F.col("doc_id").alias(kept)).distinct()
+    return docs.join(first, F.col(id_col).eqNullSafe(F.col(kept)), "left_semi")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -17,6 +17,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """The names for columns to add to `docs` for a while, longer by underscores where it has them already."""
+    taken = {c.lower() for c in docs.columns}
+
+    def free(name: str) -> str:
+        return free(f"_{name}") if name.lower() in taken else name
+
+    return [free(name) for name in names]
+
+
 def whole(text: str | Column) -> Column:
     """The text; a missing one counts as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

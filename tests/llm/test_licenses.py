@@ -1,4 +1,5 @@
 import random
+import time
 import re
 
 import regex
@@ -61,3 +62,19 @@ def test_summary_of_repeated_null_and_no_rows(documents, spark, tmp_path):
     rows = [tuple(r)[:8] for r in licenses.license_summary(spark, str(tmp_path)).collect()]
     assert sorted(rows, key=str) == [(1, 2, 1, 0, 0, "mit", "mit", 1.0)] * 2 + [(None, 0, 0, None, None, "", "", 0.0)]
     assert licenses.license_scan(documents([])).count() == 0
+
+
+def test_neighbouring_notices_are_all_found_at_their_places():
+    text = "Released undr the MIT license; released under the MIT license, licensed under CC by, Licensed under the Mozila public license"
+    found = [(label, first, last, edits) for label, first, last, edits, _ in licenses.scan(text)["notices"]]
+    assert found == [("mit", 0, 4, 1), ("mit", 5, 9, 0), ("mpl", 13, 18, 1)]
+
+
+def test_time_grows_with_the_text_and_not_faster():
+    def seconds(times):
+        begin = time.process_time()
+        licenses.scan("cc by licensed undr cc by 4 0 " * times)
+        return time.process_time() - begin
+
+    seconds(100)
+    assert seconds(16_000) < 20 * max(seconds(2_000), 0.01)  # eight times the text; the square would be 64

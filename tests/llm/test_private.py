@@ -60,3 +60,16 @@ def test_redacted_texts_keep_the_rest(spark, documents):
     assert clean.columns == docs.columns
     assert [r.text for r in clean.orderBy("doc_id").collect()] == ["Write to [email], or [phone]!", "𝄞 é [email]", "nothing here", "", None]
     assert private.redact(documents([])).count() == 0
+
+
+def test_what_only_looks_personal_stays(spark, documents):
+    # made-up sentences, some for each kind
+    clean = [
+        "from 10, 20, 30, 40 boxes", "the host scored 12, 14, 15, 20 today", "ip 1,000,000,000 rows", "section 3, 4, 5, 6 of the report",  # addresses
+        "we met at noon (at last) near town", "a price @ 5 dollars",  # e-mail
+        "serial 1234-5678-9012-3456", "model 1111_2222_3333_4444",  # cards
+        "since 2019-123-456", "isbn 123-456-7890",  # phones
+    ]
+    assert [r.text for r in private.redact(documents(clean)).orderBy("doc_id").collect()] == clean
+    hidden = ["server 10[.]0[.]0[.]1 is down", "host 192(.)168(.)1(.)20", "mail ann (at) example (dot) org", "call (555) 010-1234 now"]
+    assert [r.text for r in private.redact(documents(hidden)).orderBy("doc_id").collect()] == ["server [ip] is down", "host [ip]", "mail [email]", "call [phone] now"]
