@@ -14,21 +14,27 @@ from cadenza.llm.tokens import tokenizer_file
 from cadenza.session import new_run_id, work_path
 
 
-def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """`changed` with the columns of `docs`, and n_chars as long as its texts now are."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+def _apart(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, others): all other columns in one, so that their names meet no column that a stage adds."""
+    others = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns)]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *(c for c, name in zip(others, docs.columns) if name not in ("doc_id", "text"))).alias("others"))
+
+
+def _whole(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """`changed` with the columns of `docs` again, and n_chars as long as its texts now are."""
+    length = F.char_length("text")
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text")} | {c: length.cast(docs.schema[c].dataType) for c in docs.columns if c == "n_chars"}
+    return changed.select(*(new.get(c, F.col(f"others.c{k}")).alias(c) for k, c in enumerate(docs.columns)))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents that are too short or repeat themselves too much."""
-    return judged(docs).where("rules.kept").select(*docs.columns)
+    return _whole(judged(_apart(docs)).where("rules.kept"), docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out lines that many documents share, but for one place."""
-    return _with_text(drop_shared_lines(docs), docs)
+    return _whole(drop_shared_lines(_apart(docs)), docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Puts marks in place of personal data."""
-    return _with_text(redact(docs), docs)
+    return _whole(redact(_apart(docs)), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
