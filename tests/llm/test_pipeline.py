@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, run
 
 
@@ -17,3 +19,15 @@ def test_each_stage_takes_effect(documents, spark, tmp_path):
     assert [i for i, t in kept[1].items() if shared in t] == [8]
     assert kept[3][3].endswith(" [email]")
     assert {r.doc_id for r in run(spark, str(tmp_path)).collect()} == {1, 3, 6, 7, 8}
+
+
+def test_stages_keep_columns_that_bear_names_of_their_own(documents, spark, tmp_path):
+    names = ["_id", "_gone", "_kept", "_hash", "_stay", "_text_hash", "_found", "rules", "private", "strict", "rest", "n_lines", "n_dropped", "c1", "component_id", "Row"]
+    words = lambda k: " ".join(f"w{k}x{i}" for i in range(40))
+    docs = documents([f"{words(k)}\nthis line stands in several documents" for k in range(4)]).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    before = {r.doc_id: [r[n] for n in names] for r in docs.collect()}
+    for name, stage in STAGES[:-1]:
+        docs, columns = stage(spark, docs, str(tmp_path)).checkpoint(), docs.columns
+        assert docs.columns == columns, name
+        assert {r.doc_id: [r[n] for n in names] for r in docs.collect()} == before, name
+    assert STAGES[-1][1](spark, docs, str(tmp_path)).count() >= 4
