@@ -8,11 +8,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cadenza.llm.pieces import packed_blocks, unpacked
 from cadenza.llm.text import whole, words
 
 #: Each step down to a shorter n-gram costs this factor.
@@ -27,6 +27,32 @@ ANY = np.uint64(0)
 ASKED = "block long, share int, grams binary, counts binary"
 
 
+def packed_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One row for each block of about `block_bytes`: a hash that names it, and its rows, compressed."""
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
+            for batch in held:
+                stream.write_batch(batch)
+        data = sink.getvalue().to_pybytes()
+        return pa.record_batch({"block": pa.array([xxhash.xxh64_intdigest(data) >> 1], pa.int64()), "packed": pa.array([data], pa.binary())})
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= block_bytes:
+            yield packed(held)
+            held, size = [], 0
+    if held:
+        yield packed(held)
+
+
+def unpacked(block: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(data.as_buffer()).read_all() for data in block["packed"])
+
+
 def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in compressed blocks of about BLOCK_BYTES."""
     return packed_blocks((b.slice(i, ROWS_TOGETHER) for b in batches for i in range(0, b.num_rows, ROWS_TOGETHER)), BLOCK_BYTES)

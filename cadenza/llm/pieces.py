@@ -1,143 +1,133 @@
-"""SentencePiece encoding and decoding as joins with the piece table."""
+"""SentencePiece encoding and decoding with lattices of pieces."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from cadenza.llm.merges import LONGEST_RUN, merged
+from cadenza.llm.lattice import NONE, PieceTable
 from cadenza.llm.text import whole
 from cadenza.llm.tokens import tokenizer_file
 
 SPACE = "▁"  # stands for a space inside pieces
-#: About how much text is looked up together.
-BLOCK_BYTES = 32 << 20
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+#: About how many bytes of text are encoded together, and how many characters of distinct words have their lattices in memory.
+TEXT_BYTES, LATTICE_CHARS = 8 << 20, 1 << 18
+
+
+class PieceEncoder:
+    """Gives texts the piece ids of a byte-pair model with byte fallback."""
+
+    def __init__(self, model: str) -> None:
+        pieces = SentencePieceProcessor(model_file=model)
+        every = range(pieces.get_piece_size())
+        plain = [i for i in every if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))]
+        plain.sort(key=lambda i: -pieces.get_score(i))
+        self.first_byte = next(i for i in every if pieces.is_byte(i))
+        self.ids, self.table = np.array(plain, np.int32), PieceTable([pieces.id_to_piece(i) for i in plain])
+
+    def words(self, text: str | None) -> list[str]:
+        """The text's words, each with the spaces before it but the first one; no piece goes beyond a word."""
+        if not text:
+            return []
+        text = text.replace(" ", SPACE)
+        if text[0] == SPACE or text[-1] == SPACE or SPACE * 2 in text:
+            return [word[1:] for word in WORD.findall(SPACE + text)]
+        return text.split(SPACE)
+
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and how many each has; characters without a piece become bytes."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        codes = np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le"), np.uint32).astype(np.int64)
+        start, rank = self.table.merged(codes, sizes)
+        other = codes[start[rank == NONE]]
+        width = np.ones(len(start), np.int64)
+        width[rank == NONE] += (other > 0x7F).astype(np.int64) + (other > 0x7FF) + (other > 0xFFFF)
+        ids = np.repeat(self.ids[np.where(rank == NONE, 0, rank)], width)
+        ids[np.repeat(rank == NONE, width)] = np.frombuffer(other.astype(np.uint32).tobytes().decode("utf-32-le").encode(), np.uint8) + np.int32(self.first_byte)
+        before = np.append(0, np.cumsum(width))
+        return ids, np.diff(before[np.searchsorted(start, np.append(0, np.cumsum(sizes)))])
+
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of every text; each distinct word is encoded once."""
+        number = defaultdict(count().__next__)
+        placed = [np.fromiter(map(number.__getitem__, self.words(t)), np.int64) for t in texts]
+        found, held, chars = [], [], 0
+        for word in number:
+            held.append(word)
+            chars += len(word) + 1
+            if chars >= LATTICE_CHARS:
+                found.append(self.word_ids(held))
+                held, chars = [], 0
+        if held:
+            found.append(self.word_ids(held))
+        ids, sizes = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int32), np.empty(0, np.int64))
+        starts, out, offsets = np.cumsum(sizes) - sizes, [np.empty(0, np.int32)], [0]
+        for at in placed:
+            size = sizes[at]
+            out.append(ids[np.repeat(starts[at] - np.cumsum(size) + size, size) + np.arange(size.sum())])
+            offsets.append(offsets[-1] + len(out[-1]))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(out), pa.int32()))
 
 
-def piece_table(spark: SparkSession, model: str) -> DataFrame:
-    """(id, token, rank, bytes): every piece; the bytes it decodes to are in hexadecimal."""
-    pieces, rows = SentencePieceProcessor(model_file=model), []
-    for i in range(pieces.get_piece_size()):
-        token, rank = pieces.id_to_piece(i), -pieces.get_score(i)
-        if pieces.is_byte(i):
-            rows.append((i, None, None, token[3:5]))
-        elif not (pieces.is_control(i) or pieces.is_unknown(i)):
-            rows.append((i, token, rank, token.replace(SPACE, " ").encode().hex().upper()))
-    return spark.createDataFrame(rows, "id int, token string, rank double, bytes string")
+def in_slices(batch: pa.RecordBatch, text_bytes: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in parts of about `text_bytes` of its column text; a longer text is a part of its own."""
+    ends = np.cumsum([len(t.as_buffer() or b"") for t in batch["text"]])
+    start = 0
+    while start < batch.num_rows:
+        end = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + text_bytes, "right"))
+        yield batch.slice(start, max(end - start, 1))
+        start = max(end, start + 1)
 
 
-def splitter(tokens: Iterable[str]) -> regex.Pattern:
-    """A pattern for the parts of a text that share no piece: words with the spaces before them.
+def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, ids) for every row of `docs`: the ids of its pieces, as the model's own encoder gives them.
 
-    Letters and other characters part as well, if none of the vocabulary's tokens holds both.
+    All substrings of a word that are pieces make up its lattice, and byte-pair merges find the way through it.
+    Rows are encoded where they are, a few megabytes at a time, and each distinct word among them once.
+    A null or empty text has no ids.  Rows that repeat an id each give one; other columns are ignored.
     """
-    fine = regex.compile(f"{SPACE}*(?:[\\p{{L}}\\p{{M}}]+|[^\\p{{L}}\\p{{M}}{SPACE}]+)|{SPACE}+")
-    return fine if all(map(fine.fullmatch, tokens)) else regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-
-
-def runs_of(text: str | None, pattern: regex.Pattern) -> list[str]:
-    """The text's parts in order, none longer than LONGEST_RUN."""
-    if not text:
-        return []
-    runs = pattern.findall(SPACE + text.replace(" ", SPACE))
-    if max(map(len, runs)) > LONGEST_RUN:
-        runs = [r[i : i + LONGEST_RUN] for r in runs for i in range(0, len(r), LONGEST_RUN)]
-    return runs
-
-
-def run_ids(runs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(run, ids) for distinct runs: their lattice of pieces, merged; characters without a piece become bytes."""
-    first_byte = pieces.where("token IS NULL").agg(F.min("id")).first()[0]
-    as_bytes = lambda char: F.transform(
-        F.regexp_extract_all(F.hex(F.encode(char, "UTF-8")), F.lit(".."), F.lit(0)), lambda b: F.conv(b, 16, 10).cast("int") + F.lit(first_byte)
-    )
-    ids = lambda p: F.when(p["id"].isNull(), as_bytes(F.substring("run", p["start"] + 1, F.lit(1)))).otherwise(F.array(p["id"]))
-    return merged(runs, pieces.where("token IS NOT NULL").select("token", "rank", "id")).select("run", F.flatten(F.transform("parts", ids)).alias("ids"))
-
-
-def packed_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """One row for each block of about `block_bytes`: a hash that names it, and its rows, compressed."""
+    encoder = PieceEncoder(model)
 
-    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
-            for batch in held:
-                stream.write_batch(batch)
-        data = sink.getvalue().to_pybytes()
-        return pa.record_batch({"block": pa.array([xxhash.xxh64_intdigest(data) >> 1], pa.int64()), "packed": pa.array([data], pa.binary())})
-
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= block_bytes:
-            yield packed(held)
-            held, size = [], 0
-    if held:
-        yield packed(held)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_slices(batch):
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": encoder.encode(part["text"].to_pylist())})
 
+    rows = docs.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
+    return rows.mapInArrow(encoded, StructType([StructField("doc_id", rows.schema["doc_id"].dataType), StructField("ids", ArrayType(IntegerType()))]))
 
-def unpacked(block: pa.Table) -> pa.Table:
-    return pa.concat_tables(pa.ipc.open_stream(data.as_buffer()).read_all() for data in block["packed"])
 
+def piece_bytes(model: str) -> list[bytes]:
+    """What each id of the model stands for."""
+    pieces = SentencePieceProcessor(model_file=model)
 
-def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids) for every row of `docs`: the ids of its pieces, as the model's own encoder gives them.
-
-    Neighbouring rows travel in compressed blocks of about BLOCK_BYTES.  Each distinct run of
-    characters is encoded once for all blocks, and a block looks its texts up in the runs that it
-    holds, so that no place of a word is ever shuffled.  A run of over LONGEST_RUN characters is merged in parts, so
-    its ids may differ there, though not what they decode to.  A null or empty text has no ids.  Rows
-    that repeat an id each give one; other columns are ignored.
-    """
-    pieces = piece_table(docs.sparkSession, model).cache()
-    pattern = splitter(r.token for r in pieces.where("token IS NOT NULL").select("token").collect())
-    rows = docs.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
-    dealt = rows.mapInArrow(packed_blocks, "block long, packed binary").groupBy("block")
-
-    def distinct_runs(block: pa.Table) -> pa.Table:
-        runs = set()
-        for text in unpacked(block)["text"]:
-            runs.update(runs_of(text.as_py(), pattern))
-        return pa.table({"block": pa.repeat(block["block"][0], len(runs)), "run": pa.array(runs, pa.string())})
-
-    def look_up(block: pa.Table, known: pa.Table) -> pa.Table:
-        number = {run: k for k, run in enumerate(known["run"].to_pylist())}
-        sizes = pc.list_value_length(known["ids"]).to_numpy().astype(np.int64)
-        starts, ids = np.cumsum(sizes) - sizes, pc.list_flatten(known["ids"]).to_numpy()
-        held, found, offsets = unpacked(block), [], [0]
-        for text in held["text"]:
-            runs = runs_of(text.as_py(), pattern)
-            at = np.fromiter(map(number.__getitem__, runs), np.int64, len(runs))
-            size = sizes[at]
-            ends = np.cumsum(size)
-            found.append(ids[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())])
-            offsets.append(offsets[-1] + len(found[-1]))
-        return pa.table({"doc_id": held["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found), pa.int32()))})
+    def of(i: int) -> bytes:
+        if pieces.is_control(i) or pieces.is_unknown(i):
+            return b""
+        token = pieces.id_to_piece(i)
+        return bytes.fromhex(token[3:5]) if pieces.is_byte(i) else token.replace(SPACE, " ").encode()
 
-    used = dealt.applyInArrow(distinct_runs, "block long, run string")
-    known = used.join(run_ids(used.select("run").distinct(), pieces), "run").select("block", "run", "ids")
-    schema = StructType([StructField("doc_id", rows.schema["doc_id"].dataType), StructField("ids", ArrayType(IntegerType()))])
-    return dealt.cogroup(known.groupBy("block")).applyInArrow(look_up, schema)
+    return [of(i) for i in range(pieces.get_piece_size())]
 
 
 def decode(coded: DataFrame, model: str) -> DataFrame:
     """(doc_id, ids, text) for every row of (doc_id, ids): what the pieces stand for.
 
     Each row meets the piece table where it is, so rows that repeat an id stay apart.  Null or no ids give an
-    empty text; ids that stand for no text are left out.
+    empty text; ids that stand for no text are left out.  The model writes a space as ▁, so a ▁ of the text comes back
+    as a space.
     """
-    known = {r.id: bytes.fromhex(r.bytes) for r in piece_table(coded.sparkSession, model).select("id", "bytes").collect()}
-    stands_for = [known.get(i, b"") for i in range(max(known) + 1)]  # as large as the vocabulary, whatever the input
+    stands_for = piece_bytes(model)  # as large as the vocabulary, whatever the input
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.array(stands_for, object)
