@@ -234,7 +234,7 @@ def describe_award_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def awards_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     url, props = ss.jdbc_settings(spark)
-    return aw.replace_and_read_back(spark, _nominations(spark, data_dir), url, aw.AWARDS_TABLE, props)
+    return aw.replace_and_read_back(spark, _nominations(spark, data_dir), url, aw.AWARDS_TABLE, props, split_column="year")
 
 
 # ---------------------------------------------------------------- artists

@@ -45,11 +45,11 @@ def clean_awards(nominations: DataFrame) -> DataFrame:
 
 
 def replace_and_read_back(
-    spark: SparkSession, df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None
+    spark: SparkSession, df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, split_column: str | None = None
 ) -> DataFrame:
-    """Replace a database table with the rows and read the whole table back."""
+    """Replace a database table with the rows and read the whole table back, in ranges of `split_column` if given."""
     replace_table(df, url, table, properties)
-    back = read_whole_table(spark, url, table, properties)
+    back = read_whole_table(spark, url, table, properties, split_column)
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
 
 
@@ -60,7 +60,7 @@ def seed_awards(
     table: str = AWARDS_TABLE,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Load the raw nominations CSV (read by its header; quoted commas, quotes and line breaks
+    """Load the raw nominations CSV, one file or several (read by their header; quoted commas, quotes and line breaks
     kept) into a database table, null tokens turned into NULL.  Fails on a missing, empty or
     malformed file; logs the row count and each column's non-null count."""
     raw = read_csv(spark, csv_path, NOMINATIONS_SCHEMA)
@@ -69,7 +69,7 @@ def seed_awards(
     total = info[0]["non_null"] + info[0]["nulls"] if info else 0
     log.info("seed %s: %d rows; non-null per column: %s", table, total,
              {r["column_name"]: r["non_null"] for r in info})
-    return replace_and_read_back(spark, rows, url, table, properties)
+    return replace_and_read_back(spark, rows, url, table, properties, split_column="year")
 
 
 # White space as Unicode defines it, for credits that hold no-break spaces and line breaks.

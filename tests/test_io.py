@@ -6,6 +6,7 @@ from pyspark.sql import Row
 from cadenza.functions.nulls import nulls_from_tokens
 from cadenza.plans.awards import replace_and_read_back, seed_awards
 from cadenza.sources.csv import read_csv, write_csv
+from cadenza.sources.jdbc import read_whole_table
 from cadenza.sources.tables import NOMINATIONS_SCHEMA
 
 TRICKY = [
@@ -65,6 +66,27 @@ def test_database_table_is_replaced_not_appended(spark):
     assert _rows(first) == _rows(df) == _rows(second)
 
 
+def test_split_reads_bring_every_row_once(spark):
+    url = spark.conf.get("spark.cadenza.jdbc.url")
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    made_up = [(year, *TRICKY[1][1:]) for year in [None, None, *range(1958, 2020), 2019, 2019]]
+    for rows, parts in ((made_up, 5), (made_up[:2], 1), (made_up[-2:], 1), ([], 1)):
+        df = spark.createDataFrame(rows, NOMINATIONS_SCHEMA)
+        assert _rows(replace_and_read_back(spark, df, url, "splitReads", props, split_column="year")) == _rows(df)
+        back = read_whole_table(spark, url, "splitReads", props, "year", connections=5)
+        assert back.rdd.getNumPartitions() == parts
+
+
+def test_seed_awards_reads_several_csv_files_into_table(spark, tmp_path):
+    url = spark.conf.get("spark.cadenza.jdbc.url")
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    df = spark.createDataFrame(TRICKY, NOMINATIONS_SCHEMA).repartition(3)
+    folder = str(tmp_path / "seed")
+    write_csv(df, folder)
+    seeded = seed_awards(spark, f"{folder}/part-*.csv", url, "awardNominations", props)
+    assert _rows(seeded) == _rows(nulls_from_tokens(df))
+
+
 def test_seed_awards_reads_csv_file_into_table(spark, tmp_path):
     url = spark.conf.get("spark.cadenza.jdbc.url")
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
